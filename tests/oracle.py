@@ -57,6 +57,29 @@ def rows_of(df: pd.DataFrame) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in df.itertuples(index=False, name=None))
 
 
+def _sort_key(row):
+    return tuple(
+        (1, float(f"{v:.4g}")) if isinstance(v, float) else (0, repr(v)) if v is not None else (-1, "")
+        for v in row
+    )
+
+
+def _close(g: Counter, w: Counter) -> bool:
+    """Multisets equal up to a relative tolerance on floating-point values."""
+    a = sorted(g.elements(), key=_sort_key)
+    b = sorted(w.elements(), key=_sort_key)
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                if not math.isclose(u, v, rel_tol=1e-8, abs_tol=1e-9):
+                    return False
+            elif u != v:
+                return False
+    return True
+
+
 def compare(spark_df, sql: str, data_dir: str) -> list[str]:
     """Differences between a Spark DataFrame and the SQL's result; empty when they agree."""
     got = spark_df.toPandas()
@@ -68,6 +91,8 @@ def compare(spark_df, sql: str, data_dir: str) -> list[str]:
     if len(got) != len(want):
         problems.append(f"row count {len(got)} != {len(want)}")
     g, w = rows_of(got), rows_of(want)
+    if g != w and _close(g, w):
+        return problems
     if g != w:
         extra, missing = g - w, w - g
         problems.append(f"{sum(extra.values())} rows only in Spark, e.g. {list(extra)[:2]}")

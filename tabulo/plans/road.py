@@ -26,6 +26,8 @@ from tabulo.operators.cleaning import (
     type_integers,
 )
 from tabulo.operators.enrich import geo_date_left_join
+from tabulo.operators.sink import csv_data_lines, publish_csv, read_csv_run
+from tabulo.session import checkpoint_dir
 from tabulo.sources.deliveries import Deliveries
 from tabulo.sources.schemas import (
     ACCIDENT_COLUMNS,
@@ -537,3 +539,51 @@ def merge_folder_deliveries_query(spark: SparkSession, data_dir: str) -> DataFra
 
 def union_by_name_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name(Deliveries.from_parquet(spark, data_dir))
+
+
+def _published(spark: SparkSession, folder: str | None) -> str:
+    return folder or f"{checkpoint_dir(spark)}/published"
+
+
+def csv_sink(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the prepared surveys as a ';'-separated CSV run; return its data lines."""
+    df = _pipe(spark, data_dir).prepare_surveys()
+    path = publish_csv(df, _published(spark, folder), "prepared_surveys")
+    return csv_data_lines(spark, path, df.columns)
+
+
+def publish_enriched_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the enriched accidents as a CSV run and read it back with the declared types."""
+    df = _pipe(spark, data_dir).enrich()
+    path = publish_csv(df, _published(spark, folder), "enriched_accidents")
+    return read_csv_run(spark, path, df.schema)
+
+
+def run_enrichment(spark: SparkSession, data_dir: str, out_folder: str, match_nulls: bool = True) -> str:
+    """The whole job: read both folders, report files and cleaning, enrich, publish as CSV.
+
+    Logs one line per file read or skipped, a warning per missing target column, the
+    cleaning counts and the join's match rate. Returns the published run's path. The
+    per-file reports collect the file catalog, which has one row per delivered file.
+    """
+    d = Deliveries.from_parquet(spark, data_dir)
+    pipe = RoadPipeline(d)
+    for r in skip_bad_files(d).orderBy("dataset", "file_name").toLocalIterator():
+        if r["kept"]:
+            log.info("read %s (%s): %d lines", r["file_name"], r["dataset"], r["lines"])
+        else:
+            log.warning("skipped %s (%s): %d of %d lines too long", r["file_name"], r["dataset"], r["overflow_lines"], r["lines"])
+    for r in conform_to_schema(d).filter(F.size("missing_columns") > 0).toLocalIterator():
+        log.warning("file %d (%s) lacks columns: %s", r["file_id"], r["dataset"], ", ".join(r["missing_columns"]))
+    for r in pipe.cleaning_audit().collect():
+        log.info(
+            "%s: %d rows in, %d blank removed, %d repeated removed, %d left",
+            r["dataset"], r["rows_in"], r["blank_removed"], r["duplicates_removed"], r["rows_out"],
+        )
+    path = publish_csv(pipe.enrich(match_nulls), out_folder, "enriched_accidents")
+    m = pipe.join_match_rate().first()
+    log.info(
+        "left join done: %d accident rows, %d output rows, match rate %s%%, coverage %s%%",
+        m["left_rows"], m["output_rows"], m["match_rate_pct"], m["left_coverage_pct"],
+    )
+    return path

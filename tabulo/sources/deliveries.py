@@ -17,7 +17,6 @@ file's header normalises to is null in that file's rows, whatever the line holds
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +35,18 @@ def _flag(column: str) -> str:
 
 @dataclass
 class Deliveries:
-    """The delivery tables of the accident and survey folders."""
+    """The delivery tables of the accident and survey folders.
+
+    ``stats`` may carry precomputed per-file (``file_id``, ``lines``, ``overflow_lines``);
+    with ``latest_only=False`` every given delivery counts as current (used to read a
+    chosen set of files, such as those a streaming batch added or withdrew).
+    """
 
     source_files: DataFrame
     accident_rows: DataFrame
     survey_rows: DataFrame
+    stats: DataFrame | None = None
+    latest_only: bool = True
     _bound: int | None = field(default=None, repr=False)
 
     @classmethod
@@ -84,10 +90,12 @@ class Deliveries:
         files = self.source_files
         if dataset is not None:
             files = files.filter(F.col("dataset") == dataset)
-        latest = files.groupBy("dataset", "file_name").agg(
-            F.max_by(F.col("file_id"), F.struct("delivered_at", "file_id")).alias("file_id")
-        )
-        cur = files.join(latest.select("file_id"), "file_id", "left_semi")
+        cur = files
+        if self.latest_only:
+            latest = files.groupBy("dataset", "file_name").agg(
+                F.max_by(F.col("file_id"), F.struct("delivered_at", "file_id")).alias("file_id")
+            )
+            cur = files.join(latest.select("file_id"), "file_id", "left_semi")
         cur = cur.withColumn("fields", header_fields("header_raw"))
         return cur.withColumn(
             "columns",
@@ -99,6 +107,8 @@ class Deliveries:
 
         A partial aggregation before the shuffle keeps this at one row per file and task.
         """
+        if self.stats is not None:
+            return self.stats.select("file_id", "lines", "overflow_lines")
         parts = []
         for ds in (DATASETS if dataset is None else (dataset,)):
             parts.append(

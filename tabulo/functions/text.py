@@ -62,9 +62,8 @@ def strict_bigint(c: Column | str) -> Column:
 
     '007' is 7, ' -3 ' is -3; '25.0', '1e2', '' and words are null.
     """
-    c = as_column(c)
-    digits = F.regexp_extract(c, _INTEGER_TEXT, 1)
-    return F.when(c.rlike(_INTEGER_TEXT), digits.try_cast("bigint"))
+    digits = F.regexp_extract(as_column(c), _INTEGER_TEXT, 1)
+    return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def dayfirst_date(c: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Join helpers that keep broadcasts behind a proven size bound."""
+"""Partitioning helpers: broadcasts behind a proven size bound, and spreading narrow scans."""
 
 from __future__ import annotations
 
@@ -14,3 +14,16 @@ def broadcast_if_bounded(small: DataFrame, row_bound: int, max_rows: int = MAX_B
     """Hint a broadcast when `row_bound` (a proven upper bound on the rows of `small`) is
     within `max_rows`; otherwise leave the join to a shuffle (and adaptive execution)."""
     return F.broadcast(small) if row_bound <= max_rows else small
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Round-robin `df` over the session's parallelism when its scan yields fewer splits.
+
+    A table stored as one Parquet row group is read by a single task, which then does all
+    the per-row parsing alone. Large inputs already have at least as many splits as cores
+    and are returned unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -1,17 +1,20 @@
 """Exact and approximate quantiles without sorting or buffering a whole column.
 
 Spark's exact ``percentile`` keeps every value of a group in one task's memory, so it does
-not scale to a column of billions of values. Exact selection here takes two passes:
-
-1. ``percentile_approx`` (a Greenwald-Khanna sketch with rank error at most n/accuracy)
-   gives two values that bracket the wanted rank from below and above;
-2. rows below the bracket are counted, and the rows inside it are grouped by value. The
-   bracket spans at most about 4n/accuracy ranks, so the grouped table is small and
-   bounded however skewed the data is (a value repeated a billion times is one row).
-
-The wanted order statistics are then read off the small sorted (value, count) table and
+not scale to a column of billions of values. Exact selection here takes two jobs for any
+number of columns:
+
+1. one aggregation gives, per column, the count and ``percentile_approx`` values (a
+   Greenwald-Khanna sketch with rank error at most n/accuracy) bracketing each wanted
+   rank from below and above;
+2. one grouped count gives, per column, the number of values below its bracket and the
+   count of every distinct value inside it. The bracket spans about 4n/accuracy ranks, so
+   this result is small and bounded however skewed the data is (a value repeated a
+   billion times is one row); it is collected to the driver.
+
+The order statistics are then read off the small sorted (value, count) lists and
 interpolated exactly (``Fraction`` / ``Decimal``), as linear-interpolation quantiles do:
-quantile q sits at position q * (n - 1) of the sorted values.
+quantile q sits at position q * (n - 1) of the sorted non-null values.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 100_000
-# Largest grouped bracket accepted on the driver; a wider one means the sketch bound failed.
+# Largest number of in-bracket groups accepted on the driver; more means the sketch failed.
 MAX_BRACKET_VALUES = 5_000_000
 
 
@@ -31,82 +34,126 @@ def _clamp(q: float) -> float:
     return min(1.0, max(0.0, q))
 
 
-def order_statistics(df: DataFrame, column: str, positions_fn, accuracy: int = SKETCH_ACCURACY):
-    """Values at 0-based ranks chosen by ``positions_fn(n) -> list[int]`` among non-null values.
+def _ranks(q: Fraction, n: int) -> tuple[int, int, Fraction]:
+    p = q * (n - 1)
+    lo = p.numerator // p.denominator
+    hi = -(-p.numerator // p.denominator)
+    return lo, hi, p - lo
 
-    Returns ``(n, {rank: value})``; empty dict when the column has no non-null value.
-    """
-    x = F.col(column)
-    vals = df.select(x.alias("v")).filter(F.col("v").isNotNull())
-    n = vals.count()
-    if n == 0:
-        return 0, {}
-    ranks = sorted(set(positions_fn(n)))
-    # The sketch's rank error is at most n/accuracy; a few ranks more absorb rounding of q.
-    margin = max(2.0 / accuracy, 3.0 / n)
-    qs = []
-    for r in ranks:
-        q = r / (n - 1) if n > 1 else 0.0
-        qs += [_clamp(q - margin), _clamp(q + margin)]
-    bounds = vals.agg(F.percentile_approx("v", qs, accuracy).alias("b")).first()["b"]
-    lo, hi = min(bounds), max(bounds)
-    if qs[0] == 0.0:
-        lo = vals.agg(F.min("v")).first()[0]
-    if qs[-1] == 1.0:
-        hi = vals.agg(F.max("v")).first()[0]
-    below, inside = vals.agg(
-        F.count_if(F.col("v") < F.lit(lo)).alias("below"),
-        F.count_if((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))).alias("inside"),
-    ).first()
-    grouped = vals.filter((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))).groupBy("v").count()
-    if grouped.count() > MAX_BRACKET_VALUES:
-        raise RuntimeError(f"quantile bracket of {column} too wide; raise the sketch accuracy")
-    table = sorted((r["v"], r["count"]) for r in grouped.collect())
-    out = {}
-    for r in ranks:
-        pos = r - below
-        if not 0 <= pos < inside:
-            raise RuntimeError(f"rank {r} of {column} fell outside its bracket")
-        acc = 0
-        for v, c in table:
-            acc += c
-            if pos < acc:
-                out[r] = v
-                break
-    return n, out
-
-
-def exact_quantiles(df: DataFrame, column: str, qs: list[Fraction | float], accuracy: int = SKETCH_ACCURACY):
-    """Linear-interpolation quantiles of the non-null values of `column` (None if empty).
-
-    Decimal columns give Decimal results, others float.
+
+def exact_quantiles_by_column(
+    df: DataFrame, wanted: dict[str, list], accuracy: int = SKETCH_ACCURACY
+) -> dict[str, list]:
+    """Linear-interpolation quantiles of the non-null values of several columns.
+
+    `wanted` maps a column to its quantiles (Fractions or floats). Returns the same keys
+    with one value per quantile: Decimal for decimal columns, float otherwise, None for a
+    column without non-null values.
     """
-    fr = [Fraction(q) if not isinstance(q, Fraction) else q for q in qs]
-
-    def positions(n):
-        out = []
-        for q in fr:
-            p = q * (n - 1)
-            out += [p.numerator // p.denominator, -(-p.numerator // p.denominator)]
-        return out
-
-    n, stats = order_statistics(df, column, positions, accuracy)
-    if n == 0:
-        return [None for _ in qs]
-    result = []
-    for q in fr:
-        p = q * (n - 1)
-        lo_r = p.numerator // p.denominator
-        hi_r = -(-p.numerator // p.denominator)
-        frac = p - lo_r
-        a, b = stats[lo_r], stats[hi_r]
-        if isinstance(a, decimal.Decimal):
-            ctx = decimal.Context(prec=50)
-            fd = ctx.divide(decimal.Decimal(frac.numerator), decimal.Decimal(frac.denominator))
-            result.append(ctx.add(a, ctx.multiply(ctx.subtract(b, a), fd)))
+    cols = list(wanted)
+    fr = {c: [q if isinstance(q, Fraction) else Fraction(q) for q in wanted[c]] for c in cols}
+    probe = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+    counts = {c: probe[f"n{i}"] for i, c in enumerate(cols)}
+
+    sketch_qs = {}
+    for c in cols:
+        n = counts[c]
+        if n == 0:
+            continue
+        margin = max(2.0 / accuracy, 3.0 / n)
+        qs = []
+        for q in fr[c]:
+            lo, hi, _ = _ranks(q, n)
+            for r in (lo, hi):
+                base = r / (n - 1) if n > 1 else 0.0
+                qs += [_clamp(base - margin), _clamp(base + margin)]
+        sketch_qs[c] = qs
+    if not sketch_qs:
+        return {c: [None for _ in wanted[c]] for c in cols}
+
+    aggs = []
+    for i, c in enumerate(cols):
+        if c in sketch_qs:
+            aggs += [F.percentile_approx(c, sketch_qs[c], accuracy).alias(f"p{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+    sk = df.agg(*aggs).first()
+    bracket = {}
+    for i, c in enumerate(cols):
+        if c not in sketch_qs:
+            continue
+        vals = sk[f"p{i}"]
+        lo, hi = min(vals), max(vals)
+        if sketch_qs[c][0] == 0.0:
+            lo = sk[f"lo{i}"]
+        if sketch_qs[c][-1] == 1.0:
+            hi = sk[f"hi{i}"]
+        bracket[c] = (lo, hi)
+
+    parts = []
+    for c, (lo, hi) in bracket.items():
+        v = F.col(c)
+        part = df.select(F.lit(c).alias("column"), F.when(v >= F.lit(lo), v.cast("string")).alias("value")).filter(
+            v.isNotNull() & (v <= F.lit(hi))
+        )
+        parts.append(part)
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    grouped = stacked.groupBy("column", "value").count()
+    found = grouped.collect()
+    if len(found) > MAX_BRACKET_VALUES:
+        raise RuntimeError("quantile brackets too wide; raise the sketch accuracy")
+
+    types = {f.name: f.dataType.typeName() for f in df.schema.fields}
+    table: dict[str, list] = {c: [] for c in bracket}
+    below: dict[str, int] = {c: 0 for c in bracket}
+    for r in found:
+        c = r["column"]
+        if r["value"] is None:
+            below[c] += r["count"]
         else:
-            result.append(float(Fraction(a) + (Fraction(b) - Fraction(a)) * frac))
-    return result
+            table[c].append((_parse(r["value"], types[c]), r["count"]))
+
+    out = {}
+    for c in cols:
+        if c not in bracket:
+            out[c] = [None for _ in wanted[c]]
+            continue
+        ordered = sorted(table[c])
+        n = counts[c]
+
+        def at(rank: int):
+            pos, acc = rank - below[c], 0
+            for value, cnt in ordered:
+                acc += cnt
+                if pos < acc:
+                    return value
+            raise RuntimeError(f"rank {rank} of {c} fell outside its bracket")
+
+        res = []
+        for q in fr[c]:
+            lo_r, hi_r, frac = _ranks(q, n)
+            a, b = at(lo_r), at(hi_r)
+            if isinstance(a, decimal.Decimal):
+                ctx = decimal.Context(prec=60)
+                fd = ctx.divide(decimal.Decimal(frac.numerator), decimal.Decimal(frac.denominator))
+                res.append(ctx.add(a, ctx.multiply(ctx.subtract(b, a), fd)))
+            else:
+                res.append(float(Fraction(a) + (Fraction(b) - Fraction(a)) * frac))
+        out[c] = res
+    return out
+
+
+def _parse(text: str, type_name: str):
+    if type_name.startswith("decimal"):
+        return decimal.Decimal(text)
+    if type_name in ("integer", "long", "short", "byte"):
+        return int(text)
+    return float(text)
+
+
+def exact_quantiles(df: DataFrame, column: str, qs: list, accuracy: int = SKETCH_ACCURACY) -> list:
+    """Linear-interpolation quantiles of one column (see ``exact_quantiles_by_column``)."""
+    return exact_quantiles_by_column(df, {column: list(qs)}, accuracy)[column]
 
 
 def exact_median(df: DataFrame, column: str):
@@ -121,17 +168,25 @@ def approx_quantiles(df: DataFrame, column: str, qs: list[float], accuracy: int
     return list(row["q"]) if row["q"] is not None else [None for _ in qs]
 
 
-def most_frequent(df: DataFrame, column: str):
-    """The most frequent non-null value, ties to the smallest; None when there is none.
+def most_frequent_by_column(df: DataFrame, columns: list[str]) -> dict[str, object]:
+    """Per column, the most frequent non-null value (ties to the smallest), in one job.
 
-    A grouped count with partial aggregation, then a top-1: never a global sort of rows.
+    Meant for low-cardinality columns such as standardised labels: the grouped counts,
+    one row per column and distinct value, are collected.
     """
-    top = (
-        df.filter(F.col(column).isNotNull())
-        .groupBy(column)
-        .count()
-        .orderBy(F.desc("count"), F.asc(column))
-        .limit(1)
-        .collect()
-    )
-    return top[0][column] if top else None
+    parts = [df.select(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    counts = stacked.filter(F.col("value").isNotNull()).groupBy("column", "value").count().collect()
+    best: dict[str, tuple[int, str]] = {}
+    for r in counts:
+        key = (-r["count"], r["value"].encode("utf-8"))
+        if r["column"] not in best or key < best[r["column"]][0]:
+            best[r["column"]] = (key, r["value"])
+    return {c: best[c][1] if c in best else None for c in columns}
+
+
+def most_frequent(df: DataFrame, column: str):
+    """The most frequent non-null value of one column, ties to the smallest."""
+    return most_frequent_by_column(df, [column])[column]

@@ -12,13 +12,20 @@ from __future__ import annotations
 from decimal import ROUND_FLOOR, ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulo.functions.text import fold_label, money, null_if_token, strip_ws, whole_int
-from tabulo.operators.quantiles import approx_quantiles, exact_median, exact_quantiles, most_frequent
+from tabulo.operators.quantiles import (
+    approx_quantiles,
+    exact_median,
+    exact_quantiles,
+    exact_quantiles_by_column,
+    most_frequent_by_column,
+)
 from tabulo.sources.customers import (
     CUSTOMER_COLUMNS,
     CUSTOMER_ID,
@@ -218,16 +225,15 @@ class CustomerAnalytics:
         to cents), the most frequent label for labels (ties to the smallest)."""
         p = self.prepare().drop("broken_rules")
         fills = {}
-        for c in INTEGER_COLUMNS + MONEY_COLUMNS:
-            med = exact_median(p, c)
+        medians = exact_quantiles_by_column(p, {c: [Fraction(1, 2)] for c in INTEGER_COLUMNS + MONEY_COLUMNS})
+        for c, (med,) in medians.items():
             if med is None:
                 continue
             if c in INTEGER_COLUMNS:
                 fills[c] = F.lit(int(Decimal(str(med)).quantize(Decimal(1), rounding=ROUND_HALF_UP))).cast("int")
             else:
                 fills[c] = F.lit(Decimal(med).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)).cast("decimal(16,2)")
-        for c in LABEL_COLUMNS:
-            mode = most_frequent(p, c)
+        for c, mode in most_frequent_by_column(p, list(LABEL_COLUMNS)).items():
             if mode is not None:
                 fills[c] = F.lit(mode)
         return p.select(
@@ -268,6 +274,10 @@ class CustomerAnalytics:
         c1, c2 = (c.quantize(Decimal("0.01"), rounding=ROUND_FLOOR) if isinstance(c, Decimal) else c for c in (c1, c2))
         return F.when(x <= F.lit(c1), SEGMENTS[0]).when(x <= F.lit(c2), SEGMENTS[1]).when(x.isNotNull(), SEGMENTS[2])
 
+    def with_age_band(self) -> DataFrame:
+        """Prepared rows with ``faixa_etaria``."""
+        return self.prepare().withColumn("faixa_etaria", age_band())
+
     def labelled(self, approx: bool = False) -> DataFrame:
         """Prepared rows with ``faixa_etaria`` and ``segmento_financeiro``."""
         c1, c2 = self.income_cuts_approx() if approx else self.income_cuts()
@@ -276,7 +286,7 @@ class CustomerAnalytics:
         )
 
     def age_band_profile(self) -> DataFrame:
-        p = self.labelled().filter(F.col("faixa_etaria").isNotNull())
+        p = self.with_age_band().filter(F.col("faixa_etaria").isNotNull())
         agg = p.groupBy("faixa_etaria").agg(
             F.count(F.lit(1)).alias("clientes"),
             F.avg("renda_mensal").cast("double").alias("renda_media"),
@@ -316,10 +326,16 @@ class CustomerAnalytics:
             F.avg("score_credito").cast("double").alias("score_medio"),
         )
 
-    def clustered(self, k: int = 3, seed: int = 42) -> DataFrame:
-        """Labelled rows with ``cluster``: K-Means on standardised features, ids ordered by the
-        mean income of their members; null when a feature is missing."""
-        p = self.labelled()
+    def clustered(self, k: int = 3, seed: int = 42, with_segments: bool = False) -> DataFrame:
+        """Prepared rows with ``faixa_etaria`` and ``cluster`` (and ``segmento_financeiro`` when
+        asked): K-Means on standardised features, ids ordered by the mean income of their
+        members; null when a feature is missing.
+
+        The feature vectors are persisted (memory, spilling to disk) for the iterations of
+        the fit, so the export is read and parsed once; a lost executor's blocks are
+        recomputed from the plan.
+        """
+        p = self.labelled() if with_segments else self.with_age_band()
         complete = F.lit(True)
         for c in KMEANS_FEATURES:
             complete = complete & F.col(c).isNotNull()
@@ -331,9 +347,12 @@ class CustomerAnalytics:
         if vec.limit(1).count() == 0:
             return rest.unionByName(full.withColumn("cluster", F.lit(None).cast("int")))
         scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(vec)
-        scaled = scaler.transform(vec)
-        model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="_raw_cluster", maxIter=100, tol=1e-9).fit(scaled)
-        assigned = model.transform(scaled)
+        scaled = scaler.transform(vec).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="_raw_cluster", maxIter=100, tol=1e-9).fit(scaled)
+        finally:
+            scaled.unpersist()
+        assigned = model.transform(scaler.transform(vec))
         order = assigned.groupBy("_raw_cluster").agg(F.avg("renda_mensal").alias("_m"))
         ranks = {
             r["_raw_cluster"]: i for i, r in enumerate(order.orderBy("_m", "_raw_cluster").collect())
@@ -399,7 +418,7 @@ class CustomerAnalytics:
         return rows.withColumn("ranking", F.row_number().over(w).cast("int"))
 
     def satisfaction_by_segment(self) -> DataFrame:
-        p = self.labelled()
+        p = self.with_age_band()
         s = _stack(p, [("faixa_etaria", F.col("faixa_etaria")), ("usa_app_mobile", F.col("usa_app_mobile"))])
         sat = F.col("satisfacao_geral")
         return s.groupBy("agrupamento", "grupo").agg(
@@ -427,7 +446,7 @@ class CustomerAnalytics:
         return self._median_tx
 
     def app_adoption(self) -> DataFrame:
-        p = self.labelled()
+        p = self.with_age_band()
         s = _stack(p, [("faixa_etaria", F.col("faixa_etaria")), ("tipo_conta", F.col("tipo_conta"))])
         app = F.col("usa_app_mobile")
         r, u = F.count(app), F.count_if(app == "Sim")
@@ -545,7 +564,7 @@ def kmeans_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segmentation_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ca(spark, data_dir).clustered().select(CUSTOMER_ID, "faixa_etaria", "segmento_financeiro", "cluster")
+    return _ca(spark, data_dir).clustered(with_segments=True).select(CUSTOMER_ID, "faixa_etaria", "segmento_financeiro", "cluster")
 
 
 def customer_satisfaction_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

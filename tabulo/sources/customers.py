@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulo.functions.text import null_if_token
+from tabulo.operators.joins import spread_narrow_scan
 from tabulo.session import prepare_session
 
 CUSTOMER_ID = "customer_id"
@@ -55,7 +56,7 @@ CSV_OPTIONS = {
 def read_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export as a table: ``customer_id`` and the 14 columns as raw text."""
     prepare_session(spark)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/bank_customers.parquet")
+    return spread_narrow_scan(spark.read.parquet(f"{data_dir.rstrip('/')}/bank_customers.parquet"))
 
 
 def read_customer_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulo.functions.headers import header_fields
-from tabulo.operators.joins import broadcast_if_bounded
+from tabulo.operators.joins import broadcast_if_bounded, spread_narrow_scan
 from tabulo.session import prepare_session
 from tabulo.sources.schemas import ACCIDENTS, DATASETS, LINEAGE, SURVEYS, target_columns
 
@@ -57,7 +57,11 @@ class Deliveries:
         def read(name: str) -> DataFrame:
             return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
-        return cls(read("source_files"), read(ROW_TABLES[ACCIDENTS]), read(ROW_TABLES[SURVEYS]))
+        return cls(
+            read("source_files"),
+            spread_narrow_scan(read(ROW_TABLES[ACCIDENTS])),
+            spread_narrow_scan(read(ROW_TABLES[SURVEYS])),
+        )
 
     def rows(self, dataset: str) -> DataFrame:
         return self.accident_rows if dataset == ACCIDENTS else self.survey_rows

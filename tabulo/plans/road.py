@@ -17,13 +17,12 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulo.functions.text import coordinate, dayfirst_date
+from tabulo.functions.text import coordinate, dayfirst_date, null_if_token, strict_bigint
 from tabulo.operators.cleaning import (
     apply_null_tokens,
     drop_blank_rows,
     drop_duplicate_rows,
     parse_join_keys,
-    type_integers,
 )
 from tabulo.operators.enrich import geo_date_left_join
 from tabulo.operators.sink import csv_data_lines, publish_csv, read_csv_run
@@ -67,8 +66,11 @@ class RoadPipeline:
 
     def accident_typed(self) -> DataFrame:
         """Null tokens applied to the 32 columns; the ten count and id columns as bigint."""
-        typed = apply_null_tokens(self.accident_scan(), ACCIDENT_COLUMNS)
-        return type_integers(typed, ACCIDENT_INTEGER_COLUMNS)
+        cols = [F.col(LINEAGE)]
+        for c in ACCIDENT_COLUMNS:
+            v = null_if_token(c)
+            cols.append((strict_bigint(v) if c in ACCIDENT_INTEGER_COLUMNS else v).alias(c))
+        return self.accident_scan().select(*cols)
 
     def accident_nonblank(self) -> DataFrame:
         """The 32 accident columns without rows that are null in all of them."""

@@ -561,14 +561,18 @@ def publish_enriched_csv(spark: SparkSession, data_dir: str, folder: str | None
     return read_csv_run(spark, path, df.schema)
 
 
-def run_enrichment(spark: SparkSession, data_dir: str, out_folder: str, match_nulls: bool = True) -> str:
+def run_enrichment(
+    spark: SparkSession, data_dir: str | None, out_folder: str, match_nulls: bool = True, deliveries: Deliveries | None = None
+) -> str:
     """The whole job: read both folders, report files and cleaning, enrich, publish as CSV.
 
     Logs one line per file read or skipped, a warning per missing target column, the
     cleaning counts and the join's match rate. Returns the published run's path. The
     per-file reports collect the file catalog, which has one row per delivered file.
+    The input is the delivery tables in `data_dir`, or `deliveries` (for example read from
+    CSV folders with ``tabulo.sources.csv_folder.deliveries_from_csv_folders``).
     """
-    d = Deliveries.from_parquet(spark, data_dir)
+    d = deliveries if deliveries is not None else Deliveries.from_parquet(spark, data_dir)
     pipe = RoadPipeline(d)
     for r in skip_bad_files(d).orderBy("dataset", "file_name").toLocalIterator():
         if r["kept"]:

@@ -104,6 +104,12 @@ def coordinate(c: Column | str, decimals: int = 5) -> Column:
     return F.when(t.rlike(_DECIMAL_NUMBER), F.rint(x * F.lit(scale)) / F.lit(scale))
 
 
+def decimal_comma_number(c: Column | str) -> Column:
+    """Decimal-comma (or dot) number text as a double, white space ignored; else null."""
+    t = F.translate(F.regexp_replace(as_column(c), r"\s", ""), ",", ".")
+    return F.when(t.rlike(_DECIMAL_NUMBER), t.try_cast("double"))
+
+
 def whole_int(c: Column | str) -> Column:
     """A plain decimal number with a whole value as int: '25' and '25.0' are 25; '25.7' is null.
 

@@ -17,7 +17,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulo.functions.text import coordinate, dayfirst_date, null_if_token, strict_bigint
+from tabulo.functions.text import coordinate, dayfirst_date, decimal_comma_number, null_if_token, strict_bigint
 from tabulo.operators.cleaning import (
     apply_null_tokens,
     drop_blank_rows,
@@ -310,6 +310,30 @@ class RoadPipeline:
             F.sum("lines").cast("bigint").alias("shared_rows")
         )
 
+    def road_condition_severity(self, band_width: int = 20) -> DataFrame:
+        """Accident outcomes by the pavement condition of the matched survey.
+
+        Over enriched rows that found a survey: the survey's ``icm`` condition index (0 to
+        100, decimal comma) in bands of `band_width` points ('sem indice' when missing),
+        crossed with the accident's severity class. Per cell: enriched rows, distinct
+        accident ids, and the dead and badly hurt summed over distinct accident rows, so a
+        survey repeated under several file names does not count an accident twice.
+        """
+        e = self.enrich().filter(F.col(LINEAGE).isNotNull())
+        icm = decimal_comma_number("icm")
+        lo = (F.floor(icm / band_width) * band_width).cast("int")
+        band = F.when(icm.isNull(), F.lit("sem indice")).otherwise(
+            F.concat(lo.cast("string"), F.lit("-"), (lo + band_width).cast("string"))
+        )
+        e = e.withColumn("faixa_icm", band)
+        per_row = e.groupBy("faixa_icm", *ACCIDENT_COLUMNS).agg(F.count(F.lit(1)).alias("linhas"))
+        return per_row.groupBy("faixa_icm", "classificacao_acidente").agg(
+            F.sum("linhas").cast("bigint").alias("linhas"),
+            F.count_distinct("id").cast("bigint").alias("acidentes"),
+            F.coalesce(F.sum("mortos"), F.lit(0)).cast("bigint").alias("mortos"),
+            F.coalesce(F.sum("feridos_graves"), F.lit(0)).cast("bigint").alias("feridos_graves"),
+        )
+
     # ------------------------------------------------------------ raw key domains
 
     def parse_dayfirst_dates(self) -> DataFrame:
@@ -503,6 +527,10 @@ def survey_copy_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pipe(spark, data_dir).survey_copy_fanout()
 
 
+def road_condition_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _pipe(spark, data_dir).road_condition_severity()
+
+
 def parse_dayfirst_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pipe(spark, data_dir).parse_dayfirst_dates()
 

@@ -141,3 +141,43 @@ def test_csv_publish_round_trip_and_lines(spark):
     back = read_csv_run(spark, second, df.schema).collect()
     want = [(" a ", 'x"y;z', None, 1e-5, dt.date(2022, 6, 3)), ("b", None, "c", -23.55052, None)]
     assert sorted(map(tuple, back), key=str) == sorted(want, key=str)
+
+
+def test_hot_null_key_group_is_split_across_tasks(spark):
+    """A third of the accident rows share one (null) key: adaptive execution must split it."""
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        hot = F.col("id") % 3 == 0
+        left = spark.range(150_000).select(
+            "id",
+            F.when(~hot, (F.col("id") % 5000).cast("double")).alias("latitude"),
+            F.when(~hot, F.lit(1.0)).alias("longitude"),
+            F.when(~hot, F.lit("2022-01-01").cast("date")).alias("data_inversa"),
+            F.repeat(F.lit("x"), 50).alias("payload"),
+        )
+        cold = F.col("id") % 1000 != 0
+        right = spark.range(10_000).select(
+            F.when(cold, (F.col("id") % 5000).cast("double")).alias("latitude"),
+            F.when(cold, F.lit(1.0)).alias("longitude"),
+            F.when(cold, F.lit("2022-01-01").cast("date")).alias("data"),
+            F.col("id").alias("icm"),
+        )
+        out = geo_date_left_join(left, right)
+        # 50,000 hot rows x 10 null-key surveys; of the other 100,000 rows, the 100 at
+        # latitudes whose surveys were nulled match nothing, the rest match 2 surveys each
+        assert out.rdd.count() == 50_000 * 10 + (100_000 - 100) * 2 + 100
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in plan
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -149,13 +149,14 @@ def test_hot_null_key_group_is_split_across_tasks(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
     }
     old = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
         hot = F.col("id") % 3 == 0
-        left = spark.range(150_000).select(
+        left = spark.range(300_000).select(
             "id",
             F.when(~hot, (F.col("id") % 5000).cast("double")).alias("latitude"),
             F.when(~hot, F.lit(1.0)).alias("longitude"),
@@ -170,9 +171,9 @@ def test_hot_null_key_group_is_split_across_tasks(spark):
             F.col("id").alias("icm"),
         )
         out = geo_date_left_join(left, right)
-        # 50,000 hot rows x 10 null-key surveys; of the other 100,000 rows, the 100 at
+        # 100,000 hot rows x 10 null-key surveys; of the other 200,000 rows, the 200 at
         # latitudes whose surveys were nulled match nothing, the rest match 2 surveys each
-        assert out.rdd.count() == 50_000 * 10 + (100_000 - 100) * 2 + 100
+        assert out.rdd.count() == 100_000 * 10 + (200_000 - 200) * 2 + 200
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin(skew=true)" in plan
     finally:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulo.functions.text import fold_label, money, null_if_token, strip_ws, whole_int
+from tabulo.session import prepare_session
 from tabulo.operators.quantiles import (
     approx_quantiles,
     exact_median,
@@ -128,6 +129,7 @@ class CustomerAnalytics:
     """All customer jobs over one raw export (``customer_id`` + 14 text columns)."""
 
     def __init__(self, raw: DataFrame):
+        prepare_session(raw.sparkSession)
         self.raw = raw
         self._cuts = None
         self._cuts_approx = None

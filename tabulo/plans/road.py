@@ -66,11 +66,12 @@ class RoadPipeline:
 
     def accident_typed(self) -> DataFrame:
         """Null tokens applied to the 32 columns; the ten count and id columns as bigint."""
-        cols = [F.col(LINEAGE)]
+        scan = self.accident_scan()
+        cols = [F.col(c) for c in ("file_id",) if c in scan.columns] + [F.col(LINEAGE)]
         for c in ACCIDENT_COLUMNS:
             v = null_if_token(c)
             cols.append((strict_bigint(v) if c in ACCIDENT_INTEGER_COLUMNS else v).alias(c))
-        return self.accident_scan().select(*cols)
+        return scan.select(*cols)
 
     def accident_nonblank(self) -> DataFrame:
         """The 32 accident columns without rows that are null in all of them."""

@@ -39,7 +39,8 @@ class Deliveries:
 
     ``stats`` may carry precomputed per-file (``file_id``, ``lines``, ``overflow_lines``);
     with ``latest_only=False`` every given delivery counts as current (used to read a
-    chosen set of files, such as those a streaming batch added or withdrew).
+    chosen set of files, such as those a streaming batch added); ``keep_file_id`` keeps
+    each line's ``file_id`` in the scans.
     """
 
     source_files: DataFrame
@@ -47,12 +48,15 @@ class Deliveries:
     survey_rows: DataFrame
     stats: DataFrame | None = None
     latest_only: bool = True
+    keep_file_id: bool = False
     _bound: int | None = field(default=None, repr=False)
 
+    def __post_init__(self) -> None:
+        prepare_session(self.source_files.sparkSession)
+
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> "Deliveries":
         """Read ``source_files``, ``accident_rows`` and ``survey_rows`` from `data_dir`."""
-        prepare_session(spark)
 
         def read(name: str) -> DataFrame:
             return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -151,7 +155,8 @@ class Deliveries:
             *[F.array_contains("columns", c).alias(_flag(c)) for c in targets],
         )
         rows = self.rows(dataset).join(self.small(files), "file_id")
-        return rows.select(LINEAGE, *[_bound_cell(c) for c in targets])
+        ids = ["file_id"] if self.keep_file_id else []
+        return rows.select(*ids, LINEAGE, *[_bound_cell(c) for c in targets])
 
 
 def _bound_cell(column: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest number of rows a metadata side (one row per delivered file) may have to be
@@ -27,3 +27,9 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def label_table(spark: SparkSession, column: str, values) -> DataFrame:
+    """A one-column table of fixed labels, built from literals inside the JVM (no Python
+    worker), e.g. the groups a report lists even when they are empty."""
+    return spark.range(1).select(F.explode(F.array(*[F.lit(v) for v in values])).alias(column))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulo.functions.text import fold_label, money, null_if_token, strip_ws, whole_int
-from tabulo.session import prepare_session
+from tabulo.operators.joins import label_table
 from tabulo.operators.quantiles import (
     approx_quantiles,
     exact_median,
@@ -35,6 +35,7 @@ from tabulo.sources.customers import (
     MONEY_COLUMNS,
     read_customer_table,
 )
+from tabulo.session import prepare_session
 
 # Documented labels: folded spelling (trimmed, lower case, no accents) -> label.
 YES_NO = {"sim": "Sim", "nao": "Não"}
@@ -295,7 +296,7 @@ class CustomerAnalytics:
             F.avg("score_credito").cast("double").alias("score_medio"),
             F.avg("saldo_conta").cast("double").alias("saldo_medio"),
         )
-        bands = p.sparkSession.createDataFrame([(b[0],) for b in AGE_BANDS], "faixa_etaria string")
+        bands = label_table(p.sparkSession, "faixa_etaria", [b[0] for b in AGE_BANDS])
         out = bands.join(agg, "faixa_etaria", "left")
         return out.select(
             "faixa_etaria", F.coalesce("clientes", F.lit(0)).cast("bigint").alias("clientes"), "renda_media", "score_medio", "saldo_medio"
@@ -309,7 +310,7 @@ class CustomerAnalytics:
             F.min("renda_mensal").alias("renda_min"),
             F.max("renda_mensal").alias("renda_max"),
         )
-        segs = p.sparkSession.createDataFrame([(s,) for s in SEGMENTS], "segmento_financeiro string")
+        segs = label_table(p.sparkSession, "segmento_financeiro", SEGMENTS)
         out = segs.join(agg, "segmento_financeiro", "left")
         return out.select(
             "segmento_financeiro",

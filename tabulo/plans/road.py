@@ -25,6 +25,7 @@ from tabulo.operators.cleaning import (
     parse_join_keys,
 )
 from tabulo.operators.enrich import geo_date_left_join
+from tabulo.operators.joins import label_table
 from tabulo.operators.sink import csv_data_lines, publish_csv, read_csv_run
 from tabulo.session import checkpoint_dir
 from tabulo.sources.deliveries import Deliveries
@@ -209,7 +210,7 @@ class RoadPipeline:
             F.sum(F.when(F.col("kept"), F.col("lines")).otherwise(0)).alias("rows_read"),
         )
         spark = cat.sparkSession
-        names = spark.createDataFrame([(ds,) for ds in DATASETS], "dataset string")
+        names = label_table(spark, "dataset", DATASETS)
         out = names.join(per, "dataset", "left")
         return out.select(
             "dataset",

@@ -118,6 +118,16 @@ def guarded_corr(x: Column, y: Column) -> tuple[Column, Column]:
     return pairs, r
 
 
+def _occurring(agg: DataFrame, column: str, labels) -> DataFrame:
+    """The aggregated rows of `column` whose value is one of `labels` (so never null).
+
+    An inner join with a literal label table instead of a filter: a filter on a derived
+    column would be rewritten into its whole parsing expression and evaluated again.
+    """
+    keep = label_table(agg.sparkSession, column, list(labels))
+    return agg.join(F.broadcast(keep), column).select(*agg.columns)
+
+
 def _stack(df: DataFrame, pairs: list[tuple[str, Column]], names=("agrupamento", "grupo")) -> DataFrame:
     """One row per (input row, grouping) with the grouping's name and value; nulls dropped."""
     arr = F.array(*[F.struct(F.lit(n).alias("k"), v.cast("string").alias("g")) for n, v in pairs])
@@ -289,7 +299,9 @@ class CustomerAnalytics:
         )
 
     def age_band_profile(self) -> DataFrame:
-        p = self.with_age_band().filter(F.col("faixa_etaria").isNotNull())
+        # No filter on the derived band: it would be rewritten into the whole parsing
+        # expression; the join from the fixed band list drops the null group instead.
+        p = self.with_age_band()
         agg = p.groupBy("faixa_etaria").agg(
             F.count(F.lit(1)).alias("clientes"),
             F.avg("renda_mensal").cast("double").alias("renda_media"),
@@ -303,7 +315,7 @@ class CustomerAnalytics:
         )
 
     def financial_segments(self, approx: bool = False) -> DataFrame:
-        p = self.labelled(approx).filter(F.col("segmento_financeiro").isNotNull())
+        p = self.labelled(approx)
         agg = p.groupBy("segmento_financeiro").agg(
             F.count(F.lit(1)).alias("clientes"),
             F.avg("renda_mensal").cast("double").alias("renda_media"),
@@ -321,13 +333,13 @@ class CustomerAnalytics:
         )
 
     def account_type_profile(self) -> DataFrame:
-        p = self.prepare().filter(F.col("tipo_conta").isNotNull())
-        return p.groupBy("tipo_conta").agg(
+        agg = self.prepare().groupBy("tipo_conta").agg(
             F.count(F.lit(1)).cast("bigint").alias("clientes"),
             F.avg("saldo_conta").cast("double").alias("saldo_medio"),
             F.avg("renda_mensal").cast("double").alias("renda_media"),
             F.avg("score_credito").cast("double").alias("score_medio"),
         )
+        return _occurring(agg, "tipo_conta", LABELS["tipo_conta"].values())
 
     def clustered(self, k: int = 3, seed: int = 42, with_segments: bool = False) -> DataFrame:
         """Prepared rows with ``faixa_etaria`` and ``cluster`` (and ``segmento_financeiro`` when
@@ -395,8 +407,8 @@ class CustomerAnalytics:
         return s.groupBy("agrupamento", "grupo").agg(*self._nps_aggs())
 
     def nps_by_financial_segment(self) -> DataFrame:
-        p = self.labelled().filter(F.col("segmento_financeiro").isNotNull())
-        return p.groupBy("segmento_financeiro").agg(*self._nps_aggs())
+        agg = self.labelled().groupBy("segmento_financeiro").agg(*self._nps_aggs())
+        return _occurring(agg, "segmento_financeiro", SEGMENTS)
 
     def satisfaction_categories(self) -> DataFrame:
         s = F.col("satisfacao_geral")
@@ -431,11 +443,11 @@ class CustomerAnalytics:
         )
 
     def loyalty_impact(self) -> DataFrame:
-        p = self.prepare().filter(F.col("satisfacao_geral").isNotNull())
+        p = self.prepare()
         fid, sat = F.col("participa_programa_fidelidade"), F.col("satisfacao_geral")
         a = p.agg(
-            F.count_if(fid == "Sim").cast("bigint").alias("participantes"),
-            F.count_if(fid == "Não").cast("bigint").alias("nao_participantes"),
+            F.count_if((fid == "Sim") & sat.isNotNull()).cast("bigint").alias("participantes"),
+            F.count_if((fid == "Não") & sat.isNotNull()).cast("bigint").alias("nao_participantes"),
             F.avg(F.when(fid == "Sim", sat)).cast("double").alias("media_participantes"),
             F.avg(F.when(fid == "Não", sat)).cast("double").alias("media_nao_participantes"),
         )
@@ -464,11 +476,11 @@ class CustomerAnalytics:
         return p.agg(pairs.cast("bigint").alias("pares"), r.cast("double").alias("correlacao"))
 
     def transactions_by_app_use(self) -> DataFrame:
-        p = self.prepare().filter(F.col("usa_app_mobile").isNotNull())
-        return p.groupBy("usa_app_mobile").agg(
+        agg = self.prepare().groupBy("usa_app_mobile").agg(
             F.count(F.lit(1)).cast("bigint").alias("clientes"),
             F.avg("numero_transacoes_mes").cast("double").alias("media_transacoes"),
         )
+        return _occurring(agg, "usa_app_mobile", YES_NO.values())
 
     def migration_candidates(self, approx: bool = False) -> DataFrame:
         if approx:

@@ -75,8 +75,13 @@ class RoadPipeline:
         return scan.select(*cols)
 
     def accident_nonblank(self) -> DataFrame:
-        """The 32 accident columns without rows that are null in all of them."""
-        return drop_blank_rows(self.accident_typed().select(*ACCIDENT_COLUMNS), ACCIDENT_COLUMNS)
+        """The 32 accident columns without rows that are null in all of them.
+
+        Text columns are tested first: the test short-circuits on the first filled one,
+        and the integer columns need a parse to tell.
+        """
+        text_first = [c for c in ACCIDENT_COLUMNS if c not in ACCIDENT_INTEGER_COLUMNS] + list(ACCIDENT_INTEGER_COLUMNS)
+        return drop_blank_rows(self.accident_typed().select(*ACCIDENT_COLUMNS), text_first)
 
     def accident_distinct(self) -> DataFrame:
         """One row per distinct accident row, compared before key parsing, across files."""

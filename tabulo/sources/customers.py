@@ -77,5 +77,6 @@ def read_customer_csv(spark: SparkSession, path: str, multi_line: bool = True) -
 
 
 def write_customer_csv(df: DataFrame, path: str) -> None:
-    """Write customer rows as UTF-8, comma-separated CSV part files with a header."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write customer rows as UTF-8, comma-separated CSV part files with a header into a
+    new folder `path` (an existing folder is an error, never replaced)."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)

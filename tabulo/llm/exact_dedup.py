@@ -78,7 +78,11 @@ def duplicate_report(docs: DataFrame) -> DataFrame:
     bits = filter_bits(digests.count())
     rows = with_possible_repeats(digests, repeated_positions(digests, bits), bits)
     possible = rows.filter("possibly_repeated")
-    groups = possible.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Stored first: the join below then shuffles both sides itself, and adaptive execution can
+    # split the rows of a text with very many copies.
+    groups = checkpointed(
+        possible.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    )
     columns = ["doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")]
     unique = (
         rows.filter("not possibly_repeated")

@@ -1,13 +1,12 @@
-"""Encoding many texts with a tokenizer of the tokenizers library.
+"""Encoding many texts with a BPE tokenizer.
 
-A corpus repeats its words, and the library takes far longer to split a word into tokens than
-a dictionary takes to find it. ``WordEncoder`` therefore cuts texts at places where no token
-can span, encodes every different piece once with the library, and joins the results. The ids
-are those of encoding the whole text.
+A corpus repeats its words, and splitting a word into tokens takes far longer than finding it in
+a dictionary. ``PieceEncoder`` therefore cuts texts at places where no token can span, encodes
+every different piece once, and joins the results. The ids are those of encoding the whole text.
 
 The cuts hold for tokenizers that split at white space and between letters and punctuation
 before merging (byte-level and word-end BPE files do). Texts with special tokens' marks or
-unusual white space go to the library whole.
+unusual white space are encoded whole.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Callable, Iterator
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -23,68 +23,95 @@ from tokenizers import Tokenizer
 # Letters that composing or lower-casing never joins with a neighbour.
 LETTER = r"a-zA-ZÀ-ÖØ-öø-ɏ"
 SPACE = r" \t\n\r\f\v"
-PIECE = re.compile(
+WORD = re.compile(
     rf""" ?[{LETTER}]+(?=[{SPACE}.,;:!?'"()\-]|\Z)"""  # a word, cut off before punctuation
     rf"""|[{SPACE}]+(?![^{SPACE}])"""  # white space before more of it or the end
     rf"""| ?[^{SPACE}]+|[{SPACE}]+"""
 )
-# White space that regular expressions of different libraries don't agree on or PIECE doesn't cut at.
-OTHER_SPACE = (*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-UNUSUAL = re.compile(rf"[{''.join(map(chr, OTHER_SPACE))}]|<\|")
-# Different pieces a Python worker remembers, about 200 bytes each.
-MEMORY = 800_000
+# White space that WORD doesn't cut at.
+OTHER_SPACE = re.compile(f"[{''.join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))}]")
+# Different pieces, and different words in them, that a Python worker remembers: about 200 bytes each.
+MEMORY = 500_000
 # Characters of text cut into pieces at a time.
 BATCH_CHARS = 2_000_000
 
 
-class WordEncoder:
-    """Encodes texts to token ids, each id as an unsigned 32-bit little-endian integer."""
+class PieceEncoder:
+    """Encodes texts to token ids, each id as an unsigned 32-bit little-endian integer.
 
-    def __init__(self, tokenizer_json: str, memory: int = MEMORY):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.memory = memory
-        self.known: dict[str, bytes] = {}
+    `ask` encodes a list of texts; it is asked once for each different word it can remember."""
 
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join([i.to_bytes(4, "little") for i in e.ids]) for e in encoded]
+    def __init__(self, ask: Callable[[list[str]], list[bytes]]):
+        self.ask = ask
+        self.words: dict[str, bytes] = {}
+        # Text between two spaces, as encoded with the space before it.
+        self.pieces: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of every text, in order."""
-        out: list[bytes] = []
         batch: list[str] = []
         size = 0
         for text in texts:
             batch.append(text)
             size += len(text)
             if size >= BATCH_CHARS:
-                out += self._encode(batch)
+                yield from self._encode(batch)
                 batch, size = [], 0
-        return out + self._encode(batch)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        pieces = [[] if UNUSUAL.search(t) else PIECE.findall(t) for t in texts]
-        fresh = set().union(*pieces).difference(self.known)
-        if len(self.known) + len(fresh) > self.memory:
-            self.known.clear()
-            fresh = set().union(*pieces)
+        yield from self._encode(batch)
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        whole = [t for t in texts if "<|" in t or not t.isascii() and OTHER_SPACE.search(t)]
+        found = dict(zip(whole, self.ask(whole)))
+        cut = [[] if t in found or "  " in t else t.split(" ") for t in texts]
+        if len(self.pieces) > MEMORY:
+            self.pieces.clear()
+        looked = [[*map(self.pieces.get, pieces)] for pieces in cut]
+        fresh = list({p for pieces, ids in zip(cut, looked) if None in ids for p, i in zip(pieces, ids) if i is None})
+        # What has no space before it, or several, is looked up word by word.
+        rest = [pieces[0] if pieces else text for text, pieces in zip(texts, cut) if text not in found]
+        known = self._by_word([" " + piece for piece in fresh] + rest)
+        self.pieces.update(zip(fresh, known))
+        firsts, find = iter(known[len(fresh) :]), self.pieces.__getitem__
+        for text, pieces, ids in zip(texts, cut, looked):
+            if text in found:
+                yield found[text]
+            else:
+                yield next(firsts) + b"".join(map(find, pieces[1:]) if None in ids else ids[1:])
+
+    def _by_word(self, texts: list[str]) -> list[bytes]:
+        words = [WORD.findall(t) for t in texts]
+        fresh = set().union(*words).difference(self.words)
+        if len(self.words) + len(fresh) > MEMORY:
+            self.words.clear()
+            fresh = set().union(*words)
         fresh = list(fresh)
-        self.known.update(zip(fresh, self._ask(fresh)))
-        find = self.known.__getitem__
-        return [b"".join(map(find, p)) if p or not t else self._ask([t])[0] for t, p in zip(texts, pieces)]
+        self.words.update(zip(fresh, self.ask(fresh)))
+        find = self.words.__getitem__
+        return [b"".join(map(find, w)) for w in words]
+
+
+def library_encoder(tokenizer_json: str) -> PieceEncoder:
+    """An encoder that asks the tokenizers library."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+
+    def ask(texts: list[str]) -> list[bytes]:
+        encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [b"".join([i.to_bytes(4, "little") for i in e.ids]) for e in encoded]
+
+    return PieceEncoder(ask)
 
 
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[str, PieceEncoder] = {}
 
 
-def word_encoder(tokenizer_json: str) -> WordEncoder:
+def word_encoder(tokenizer_json: str) -> PieceEncoder:
     """This Python worker's encoder for a tokenizer, with what it remembers from earlier tasks."""
     key = hashlib.sha256(tokenizer_json.encode()).hexdigest()
     if key not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        _encoders[key] = WordEncoder(tokenizer_json)
+        _encoders[key] = library_encoder(tokenizer_json)
     return _encoders[key]
 
 

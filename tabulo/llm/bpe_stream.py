@@ -11,6 +11,8 @@ merge (u, v) happens across it in one text alone, and then by the length of u. T
 merge has a higher rank and a right part that begins with u. The longest chain of merges linked
 this way bounds the total.
 
+Words shorter than the lookahead need no window; different ones are merged many at a time.
+
 Decoding feeds tokens one at a time into a state machine that holds at most the bytes of one
 unfinished character.
 
@@ -28,27 +30,21 @@ import json
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from tabulo.llm.common import read_table
-from tabulo.llm.subwords import PieceEncoder, tokenizer_file
+from tabulo.llm.subwords import PieceEncoder, byte_letters, plain_symbols, tokenizer_file
 
-# Up to so many symbols, looking through all pairs again beats keeping them in a heap.
-SHORT = 40
 # How byte-level tokenizers of the library cut a text when their file names no pattern.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def byte_letters() -> list[str]:
-    """The character that stands for each byte: itself if visible, else the next one from 256."""
-    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [b for b in range(256) if b not in visible]
-    return [chr(b if b in visible else 256 + hidden.index(b)) for b in range(256)]
-
-
 class Merges:
     """A merge list in order of rank, with the mark that ends a word's last symbol."""
 
@@ -70,8 +66,6 @@ class Merges:
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Apply all merges, those of the lowest rank first and from left to right."""
-        if len(symbols) <= SHORT:
-            return self._merge_short(symbols)
         size, rank = len(symbols), self.rank
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         waiting = [(r, i, symbols[i], symbols[i + 1]) for i in range(size - 1) if (r := rank.get((symbols[i], symbols[i + 1]))) is not None]
@@ -92,17 +86,6 @@ class Merges:
                 heapq.heappush(waiting, (r, h, symbols[h], symbols[i]))
         return [s for s in symbols if s]
 
-    def _merge_short(self, symbols: list[str]) -> list[str]:
-        find, none = self.rank.get, len(self.rank)
-        while len(symbols) > 1:
-            ranks = [find(pair, none) for pair in zip(symbols, symbols[1:])]
-            least = min(ranks)
-            if least == none:
-                break
-            i = ranks.index(least)
-            symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
-        return symbols
-
     def tokens(self, word: str) -> Iterator[str]:
         """The word's tokens, from a window that moves on as they become final."""
         at = 0
@@ -119,6 +102,46 @@ class Merges:
         yield from self.merge(symbols)
 
 
+class WordMerger:
+    """Applies merges to many short words at a time, one merge in each per turn."""
+
+    def __init__(self, merges: Merges, ids: dict[str, int]):
+        self.ids, self.end, self.size = ids, merges.end, max(ids.values()) + 1
+        rows = [(ids[u] * self.size + ids[v], rank, ids[u + v]) for (u, v), rank in merges.rank.items() if u + v in ids]
+        rows = np.array(sorted(rows), dtype=np.int64).reshape(-1, 3)
+        self.pairs, self.ranks, self.merged = np.append(rows[:, 0], -1), np.append(rows[:, 1], len(rows)), np.append(rows[:, 2], -1)
+
+    def merge(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word, as unsigned 32-bit integers."""
+        first = np.cumsum([0, *map(len, words)])
+        find = self.ids.__getitem__
+        ids = np.fromiter(chain.from_iterable([*map(find, w[:-1]), find(w[-1] + self.end)] for w in words), np.int64, first[-1])
+        word = np.repeat(np.arange(len(words)), np.diff(first))
+        done_ids, done_words = [], []
+        while len(ids):
+            pair = np.where(word[1:] == word[:-1], ids[:-1] * self.size + ids[1:], -2)
+            at = np.searchsorted(self.pairs[:-1], pair)
+            at[self.pairs[at] != pair] = len(self.pairs) - 1
+            rank = np.append(self.ranks[at], len(self.pairs))
+            start = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+            counts = np.diff(np.append(start, len(word)))
+            least = np.repeat(np.minimum.reduceat(rank, start), counts)
+            open_ = least < self.ranks[-1]
+            done_ids.append(ids[~open_])
+            done_words.append(word[~open_])
+            # The leftmost pair of the lowest rank in each word.
+            chosen = np.flatnonzero(open_ & (rank == least))
+            chosen = chosen[np.concatenate([[True], word[chosen[1:]] != word[chosen[:-1]]])[: len(chosen)]]
+            ids[chosen] = self.merged[at[chosen]]
+            open_[chosen + 1] = False
+            ids, word = ids[open_], word[open_]
+        ids, word = (np.concatenate([np.zeros(0, np.int64), *c]) for c in (done_ids, done_words))
+        order = np.argsort(word, kind="stable")
+        ends = np.cumsum(np.bincount(word, minlength=len(words)))
+        flat = ids[order].astype("<u4").tobytes()
+        return [flat[4 * a : 4 * b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+
 class StreamingBpe:
     """Encoder and decoder for a BPE tokenizer file of the tokenizers library.
 
@@ -144,7 +167,9 @@ class StreamingBpe:
         self.letters = byte_letters()
         self.bytes = {c: b for b, c in enumerate(self.letters)}
         self.names = {i: str(i) for i in self.texts}
-        self.remembered = PieceEncoder(lambda texts: [array("I", self.stream(t)).tobytes() for t in texts])
+        self.symbols = plain_symbols(Tokenizer.from_str(tokenizer_json))
+        self.merger = WordMerger(self.merges, self.ids)
+        self.remembered = PieceEncoder(self._ask)
 
     def _normalised(self, text: str) -> str:
         for step in self.normalizers:
@@ -165,6 +190,13 @@ class StreamingBpe:
             for token in self.merges.tokens("".join([self.letters[b] for b in word.group().encode()])):
                 yield self.ids[token]
 
+    def _ask(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts: plain words merged together, all others streamed one by one."""
+        words = [*map(self.symbols, texts)]
+        short = [w is not None and len(w) < self.merges.lookahead for w in words]
+        merged = iter(self.merger.merge([w for w, s in zip(words, short) if s]))
+        return [next(merged) if s else array("I", self.stream(t)).tobytes() for t, s in zip(texts, short)]
+
     def stream(self, text: str) -> Iterator[int]:
         """Ids of a text, each as soon as it is final."""
         at = 0

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 from pyspark import Broadcast
@@ -30,12 +31,40 @@ WORD = re.compile(
 )
 # White space that WORD doesn't cut at.
 OTHER_SPACE = re.compile(f"[{''.join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))}]")
+# Words whose letters stay letters of one word when composed and lower-cased.
+PLAIN = re.compile(f" ?[{LETTER.replace('À-ÖØ-öø-ɏ', 'À-ÖØ-öø-įı-ɏ')}]+")
 # Different pieces, and different words in them, that a Python worker remembers: about 200 bytes each.
-MEMORY = 500_000
+PIECE_MEMORY, WORD_MEMORY = 500_000, 1_000_000
 # Characters of text cut into pieces at a time.
 BATCH_CHARS = 2_000_000
 
 
+def byte_letters() -> list[str]:
+    """The character that stands for each byte: itself if visible, else the next one from 256."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return [chr(b if b in visible else 256 + hidden.index(b)) for b in range(256)]
+
+
+def plain_symbols(tokenizer: Tokenizer) -> Callable[[str], str | None]:
+    """What a tokenizer's model gets to see of a word of letters, with or without a space before it;
+    None for any other text. Spares such words the library's steps before merging."""
+    shown = " Ab" if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(" Ab")
+    shown = tokenizer.pre_tokenizer.pre_tokenize_str(shown)[0][0]
+    space, lower = shown[:-2], shown.endswith("ab")
+    letters = dict(enumerate(byte_letters()))
+
+    def symbols(text: str) -> str | None:
+        if not PLAIN.fullmatch(text):
+            return None
+        word = text.lower() if lower else text
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(letters)
+        return space + word[1:] if text[0] == " " else word
+
+    return symbols
+
+
 class PieceEncoder:
     """Encodes texts to token ids, each id as an unsigned 32-bit little-endian integer.
 
@@ -63,7 +92,7 @@ class PieceEncoder:
         whole = [t for t in texts if "<|" in t or not t.isascii() and OTHER_SPACE.search(t)]
         found = dict(zip(whole, self.ask(whole)))
         cut = [[] if t in found or "  " in t else t.split(" ") for t in texts]
-        if len(self.pieces) > MEMORY:
+        if len(self.pieces) > PIECE_MEMORY:
             self.pieces.clear()
         looked = [[*map(self.pieces.get, pieces)] for pieces in cut]
         fresh = list({p for pieces, ids in zip(cut, looked) if None in ids for p, i in zip(pieces, ids) if i is None})
@@ -81,7 +110,7 @@ class PieceEncoder:
     def _by_word(self, texts: list[str]) -> list[bytes]:
         words = [WORD.findall(t) for t in texts]
         fresh = set().union(*words).difference(self.words)
-        if len(self.words) + len(fresh) > MEMORY:
+        if len(self.words) + len(fresh) > WORD_MEMORY:
             self.words.clear()
             fresh = set().union(*words)
         fresh = list(fresh)
@@ -97,9 +126,13 @@ def library_encoder(tokenizer_json: str) -> PieceEncoder:
     tokenizer.no_padding()
     tokenizer.no_truncation()
 
+    symbols, tokenize = plain_symbols(tokenizer), tokenizer.model.tokenize
+
     def ask(texts: list[str]) -> list[bytes]:
-        encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join([i.to_bytes(4, "little") for i in e.ids]) for e in encoded]
+        words = [*map(symbols, texts)]
+        others = iter(tokenizer.encode_batch_fast([t for t, w in zip(texts, words) if w is None], add_special_tokens=False))
+        ids = [next(others).ids if w is None else [t.id for t in tokenize(w)] for w in words]
+        return [array("I", i).tobytes() for i in ids]
 
     return PieceEncoder(ask)
 

@@ -326,7 +326,8 @@ class RoadPipeline:
         accident ids, and the dead and badly hurt summed over distinct accident rows, so a
         survey repeated under several file names does not count an accident twice.
         """
-        e = self.enrich().filter(F.col(LINEAGE).isNotNull())
+        # An accident without a place or day has no survey of its road.
+        e = self.enrich(match_nulls=False).filter(F.col(LINEAGE).isNotNull())
         icm = decimal_comma_number("icm")
         lo = (F.floor(icm / band_width) * band_width).cast("int")
         band = F.when(icm.isNull(), F.lit("sem indice")).otherwise(

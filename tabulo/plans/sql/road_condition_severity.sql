@@ -177,7 +177,7 @@ survey_distinct AS (
 prepared_surveys AS (
     SELECT uf, rodovia, km_inicial, km_final, extensao_km, CASE WHEN regexp_matches(regexp_replace(data, '^\s+|\s+$', '', 'g'), '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$') THEN TRY_CAST(regexp_extract(regexp_replace(data, '^\s+|\s+$', '', 'g'), '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', 3) || '-' || lpad(regexp_extract(regexp_replace(data, '^\s+|\s+$', '', 'g'), '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', 2), 2, '0') || '-' || lpad(regexp_extract(regexp_replace(data, '^\s+|\s+$', '', 'g'), '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', 1), 2, '0') AS DATE) WHEN regexp_matches(regexp_replace(data, '^\s+|\s+$', '', 'g'), '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$') THEN TRY_CAST(regexp_extract(regexp_replace(data, '^\s+|\s+$', '', 'g'), '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', 1) || '-' || lpad(regexp_extract(regexp_replace(data, '^\s+|\s+$', '', 'g'), '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', 2), 2, '0') || '-' || lpad(regexp_extract(regexp_replace(data, '^\s+|\s+$', '', 'g'), '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', 3), 2, '0') AS DATE) END AS data, CASE WHEN regexp_matches(replace(regexp_replace(latitude, '\s', '', 'g'), ',', '.'), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN round_even(TRY_CAST(replace(regexp_replace(latitude, '\s', '', 'g'), ',', '.') AS DOUBLE) * 100000.0, 0) / 100000.0 END AS latitude, CASE WHEN regexp_matches(replace(regexp_replace(longitude, '\s', '', 'g'), ',', '.'), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN round_even(TRY_CAST(replace(regexp_replace(longitude, '\s', '', 'g'), ',', '.') AS DOUBLE) * 100000.0, 0) / 100000.0 END AS longitude, icmnp, arquivo_origem, observacao, icc, icp, icm FROM survey_distinct
 ),
-enriched AS (SELECT a.id, a.data_inversa, a.dia_semana, a.horario, a.uf, a.br, a.km, a.municipio, a.causa_principal, a.causa_acidente, a.ordem_tipo_acidente, a.tipo_acidente, a.classificacao_acidente, a.fase_dia, a.sentido_via, a.condicao_metereologica, a.tipo_pista, a.tracado_via, a.uso_solo, a.id_veiculo, a.tipo_veiculo, a.marca, a.ano_fabricacao_veiculo, a.estado_fisico, a.idade, a.sexo, a.ilesos, a.feridos_leves, a.feridos_graves, a.mortos, a.latitude, a.longitude, s.uf AS uf_dnit, s.rodovia, s.km_inicial, s.km_final, s.extensao_km, s.data, s.icmnp, s.arquivo_origem, s.observacao, s.icc, s.icp, s.icm FROM prepared_accidents a LEFT JOIN prepared_surveys s ON a.latitude IS NOT DISTINCT FROM s.latitude AND a.longitude IS NOT DISTINCT FROM s.longitude AND a.data_inversa IS NOT DISTINCT FROM s.data)
+enriched AS (SELECT a.id, a.data_inversa, a.dia_semana, a.horario, a.uf, a.br, a.km, a.municipio, a.causa_principal, a.causa_acidente, a.ordem_tipo_acidente, a.tipo_acidente, a.classificacao_acidente, a.fase_dia, a.sentido_via, a.condicao_metereologica, a.tipo_pista, a.tracado_via, a.uso_solo, a.id_veiculo, a.tipo_veiculo, a.marca, a.ano_fabricacao_veiculo, a.estado_fisico, a.idade, a.sexo, a.ilesos, a.feridos_leves, a.feridos_graves, a.mortos, a.latitude, a.longitude, s.uf AS uf_dnit, s.rodovia, s.km_inicial, s.km_final, s.extensao_km, s.data, s.icmnp, s.arquivo_origem, s.observacao, s.icc, s.icp, s.icm FROM prepared_accidents a LEFT JOIN prepared_surveys s ON a.latitude = s.latitude AND a.longitude = s.longitude AND a.data_inversa = s.data)
 SELECT faixa_icm, classificacao_acidente, CAST(sum(linhas) AS BIGINT) AS linhas, CAST(count(DISTINCT id) AS BIGINT) AS acidentes,
        CAST(coalesce(sum(mortos), 0) AS BIGINT) AS mortos, CAST(coalesce(sum(feridos_graves), 0) AS BIGINT) AS feridos_graves
 FROM (

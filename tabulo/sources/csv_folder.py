@@ -29,12 +29,15 @@ from tabulo.sources.deliveries import Deliveries
 from tabulo.sources.schemas import ACCIDENTS, SURVEYS, target_columns
 
 HEADER_BUFFER_BYTES = 1 << 16
+# Fields looked at beyond the header's; text in any of them makes a line over-long.
+SURPLUS_FIELDS = 64
 BOM = b"\xef\xbb\xbf"
 FILES_SCHEMA = "file_id bigint, dataset string, file_name string, encoding string, header_raw binary, delivered_at timestamp"
 
 
-def _list_csv(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
-    """(path, base name, modification time in ms) of every *.csv directly in `folder`."""
+def _list_csv(spark: SparkSession, folder: str) -> list[tuple[str, str, int, str]]:
+    """(path, base name, modification time in ms, path as Spark reports it for a row) of every
+    *.csv directly in `folder`. The last one escapes spaces and accents."""
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*.csv")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -43,7 +46,7 @@ def _list_csv(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
     for st in found:
         name = st.getPath().getName()
         if st.isFile() and not name.startswith(("_", ".")):
-            out.append((st.getPath().toString(), name, st.getModificationTime()))
+            out.append((st.getPath().toString(), name, st.getModificationTime(), st.getPath().toUri().toString()))
     return sorted(out)
 
 
@@ -75,31 +78,32 @@ def read_csv_folder(
     """(source_files rows, data rows) of one CSV folder of `dataset`."""
     targets = target_columns(dataset)
     files = []
-    for i, (path, name, mtime) in enumerate(_list_csv(spark, folder)):
+    for i, (path, name, mtime, uri) in enumerate(_list_csv(spark, folder)):
         header = _first_line(spark, path)
         enc = "UTF-8-BOM" if header.startswith(BOM) else encoding
-        files.append((first_file_id + i, dataset, name, enc, header, dt.datetime.fromtimestamp(mtime / 1000, dt.timezone.utc), path))
+        files.append((first_file_id + i, dataset, name, enc, header, dt.datetime.fromtimestamp(mtime / 1000, dt.timezone.utc), path, uri))
     files_df = spark.createDataFrame([f[:6] for f in files], FILES_SCHEMA)
 
     rows_schema = "file_id bigint, " + ", ".join(f"{c} string" for c in targets) + ", overflow string"
-    layouts: dict[tuple[str, bytes], list[tuple[int, str]]] = {}
-    for file_id, _, _, enc, header, _, path in files:
-        layouts.setdefault((enc, header), []).append((file_id, path))
+    layouts: dict[tuple[str, bytes], list[tuple[int, str, str]]] = {}
+    for file_id, _, _, enc, header, _, path, uri in files:
+        layouts.setdefault((enc, header), []).append((file_id, path, uri))
 
     parts = []
     for (enc, header), members in layouts.items():
         fields = split_header(header)
         width = len(fields)
-        schema = ", ".join(f"_c{i} string" for i in range(width + 1))
+        schema = ", ".join(f"_c{i} string" for i in range(width + SURPLUS_FIELDS))
         reader = spark.read.options(
             header="true", sep=";", quote='"', escape='"', encoding="UTF-8" if enc.startswith("UTF-8") else enc,
             multiLine=str(multi_line).lower(), mode="PERMISSIVE",
         ).schema(schema)
-        raw = reader.csv([p for _, p in members]).withColumn("_path", F.col("_metadata.file_path"))
+        raw = reader.csv([p for _, p, _ in members]).withColumn("_path", F.col("_metadata.file_path"))
         position = {f["column_name"]: f["position"] for f in fields if not f["unnamed"]}
-        ids = spark.createDataFrame([(fid, p) for fid, p in members], "file_id bigint, _path string")
+        ids = spark.createDataFrame([(fid, uri) for fid, _, uri in members], "file_id bigint, _path string")
         cols = [F.col(f"_c{position[c] - 1}").alias(c) if c in position else F.lit(None).cast("string").alias(c) for c in targets]
-        part = raw.join(broadcast_if_bounded(ids, len(members)), "_path").select("file_id", *cols, F.col(f"_c{width}").alias("overflow"))
+        surplus = F.coalesce(*[F.col(f"_c{width + i}") for i in range(SURPLUS_FIELDS)])
+        part = raw.join(broadcast_if_bounded(ids, len(members)), "_path").select("file_id", *cols, surplus.alias("overflow"))
         parts.append(part)
     if not parts:
         return files_df, spark.createDataFrame([], rows_schema)

@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 from pathlib import Path
 
+from tabulo.sources import csv_folder
 from tabulo.plans.road import RoadPipeline
 from tabulo.sources.csv_folder import deliveries_from_csv_folders
 
@@ -53,3 +54,13 @@ def test_golden_folders(spark):
         (3, None, None, "RJ", None, "70", "s1.csv", "1"),
         (4, "SALVADOR", -12.97111, None, None, None, None, None),
     ]
+
+
+def test_odd_file_names_and_any_surplus_field(spark, tmp_path):
+    lines = {"with space.csv": "7;SP", "cópia (1).csv": "8;RJ", "a+b.csv": "9;MG", "long.csv": "7;SP;;x"}
+    for name, line in lines.items():
+        (tmp_path / name).write_text(f"id;uf\n{line}\n", encoding="latin-1")
+    files, rows = csv_folder.read_csv_folder(spark, str(tmp_path), "acidentes")
+    names = {r.file_id: r.file_name for r in files.collect()}
+    found = {names[r.file_id]: (r.id, r.uf, r.overflow) for r in rows.collect()}
+    assert found == {n: (*x.split(";")[:2], "x" if n == "long.csv" else None) for n, x in lines.items()}

@@ -140,7 +140,7 @@ class RunIndex:
         # A suffix that ends sooner already has a rank of its own.
         second = np.where(left >= ahead, rank[np.minimum(np.arange(len(rank)) + ahead, len(rank) - 1)] + 1, 0)
         key = rank * (len(rank) + 300) + second
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         changed = np.concatenate([[0], np.cumsum(key[order[1:]] != key[order[:-1]])])
         new = np.empty_like(rank)
         new[order] = changed

@@ -44,6 +44,8 @@ FILTER_BITS = 2**28
 # Bytes handled at a time; longer texts are taken in slices.
 SLICE = 2_000_000
 NO_ID = -(2**63)
+# Letters sorted by at once, of 9 bits each.
+PACKED = 7
 
 
 def _names(data: np.ndarray) -> np.ndarray:
@@ -98,6 +100,21 @@ def stretches(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         yield names[first], rows[part], offsets[part] + first - starts[part], first, last, joined
 
 
+class Starts:
+    """Where runs start among `count` rows, as a bit for each row, to find the run of a row at once."""
+
+    def __init__(self, starts: np.ndarray, count: int):
+        bits = np.zeros(-(-count // 64) * 64, dtype=bool)
+        bits[starts] = True
+        self.words = np.packbits(bits, bitorder="little").view("<u8")
+        self.before = np.cumsum(np.bitwise_count(self.words), dtype=np.int64) - np.bitwise_count(self.words)
+
+    def run(self, row: np.ndarray) -> np.ndarray:
+        word = row >> 6
+        upto = self.words[word] << (63 - (row & 63)).astype(np.uint64)
+        return self.before[word] + np.bitwise_count(upto) - 1
+
+
 class RunIndex:
     """A Burrows-Wheeler transform of several texts as runs, with the least `owner` of every class
     of suffixes that share their first LENGTH bytes."""
@@ -109,42 +126,53 @@ class RunIndex:
         inner = np.ones(len(letters), dtype=bool)
         inner[ends] = False
         letters[inner] = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64) + 1
-        # Rank suffixes by their first 1, 2, 4, ... letters; texts end in marks of their own.
-        left = ends[np.repeat(np.arange(len(texts)), lengths)] - np.arange(len(letters))
-        rank = np.where(inner, letters + len(texts), 0)
-        rank[ends] = np.arange(len(texts))
-        depth, classes = 1, None
-        while True:
-            if 2 * depth > LENGTH and classes is None:
-                classes = self._paired(rank, LENGTH - depth, left)[1]
-            order, paired = self._paired(rank, depth, left)
-            rank, depth = paired, 2 * depth
-            if rank[order[-1]] == len(rank) - 1 and classes is not None:
-                break
+        text = np.repeat(np.arange(len(texts)), lengths)
+        order, classes = self._sorted_suffixes(letters, text, ends[text] - np.arange(len(letters)))
         before = np.where(order > 0, letters[order - 1], 0)
-        run = np.concatenate([[True], before[1:] != before[:-1]])
-        self.starts = np.flatnonzero(run)
+        self.starts = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
         self.letters = before[self.starts]
         sizes = np.diff(np.concatenate([self.starts, [len(before)]]))
         by_letter = np.argsort(self.letters, kind="stable")
         self.targets = np.empty(len(sizes), dtype=np.int64)
         self.targets[by_letter] = np.cumsum(sizes[by_letter]) - sizes[by_letter]
-        ordered = classes[order]
-        self.classes = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-        text = np.searchsorted(ends, order)
-        self.owners = np.minimum.reduceat(owners[text], self.classes)
+        self.owners = np.minimum.reduceat(owners[text[order]], classes)
+        self.run_starts, self.class_starts = Starts(self.starts, len(order)), Starts(classes, len(order))
 
     @staticmethod
-    def _paired(rank: np.ndarray, ahead: int, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Suffixes in order of their rank and of the rank `ahead`, and their new ranks."""
-        # A suffix that ends sooner already has a rank of its own.
-        second = np.where(left >= ahead, rank[np.minimum(np.arange(len(rank)) + ahead, len(rank) - 1)] + 1, 0)
-        key = rank * (len(rank) + 300) + second
-        order = np.argsort(key)
-        changed = np.concatenate([[0], np.cumsum(key[order[1:]] != key[order[:-1]])])
-        new = np.empty_like(rank)
-        new[order] = changed
-        return order, new
+    def _sorted_suffixes(letters: np.ndarray, text: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Suffixes in order, and where in it the classes begin that share their first LENGTH bytes.
+
+        Texts end in marks that sort like their numbers. Suffixes are sorted by their first PACKED
+        letters, then those still equal by twice as many, and so on."""
+        count = len(letters)
+        packed, going = np.zeros(count, dtype=np.int64), np.ones(count, dtype=bool)
+        for k in range(PACKED):
+            packed <<= 9
+            packed[: count - k] += letters[k:] * going[: count - k]
+            going[: count - k] &= letters[k:] > 0
+        order = np.argsort(packed)
+        new = np.concatenate([[True], np.diff(packed[order]) != 0])
+        # The rank of a suffix is the place of the first one equal to it so far.
+        rank = np.empty(count, dtype=np.int64)
+        rank[order] = np.maximum.accumulate(np.where(new, np.arange(count), 0))
+        depth, classes = PACKED, None
+        places = np.flatnonzero(~(new & np.append(new[1:], True)))
+        while len(places) or classes is None:
+            # Ranks by `depth` letters, here and `ahead`, give ranks by the sum.
+            ahead = min(depth, LENGTH - depth) if depth < LENGTH else depth
+            equal = order[places]
+            then = np.where(left[equal] < depth, text[equal], rank[np.minimum(equal + ahead, count - 1)])
+            key = rank[equal] * count + then
+            sort = np.argsort(key)
+            equal, key = equal[sort], key[sort]
+            order[places] = equal
+            new = np.concatenate([[True], np.diff(key) != 0])[: len(key)]
+            rank[equal] = np.maximum.accumulate(np.where(new, places, 0))
+            depth += ahead
+            if depth == LENGTH:
+                classes = np.flatnonzero(rank[order] == np.arange(count))
+            places = places[~(new & np.append(new[1:], True)[: len(new)])]
+        return order, classes
 
     def first_owners(self, texts: list[bytes]) -> np.ndarray:
         """Stream the indexed `texts`, in their order, backwards through the transform. Returns for
@@ -155,11 +183,11 @@ class RunIndex:
         out = np.empty(windows.sum(), dtype=np.int64)
         row, text, matched = np.arange(len(texts)), np.arange(len(texts)), 0
         while len(text):
-            run = np.searchsorted(self.starts, row, "right") - 1
+            run = self.run_starts.run(row)
             row = self.targets[run] + row - self.starts[run]
             matched += 1
             if matched >= LENGTH:
-                found = self.owners[np.searchsorted(self.classes, row, "right") - 1]
+                found = self.owners[self.class_starts.run(row)]
                 out[base[text] + lengths[text] - matched] = found
             going = lengths[text] > matched
             row, text = row[going], text[going]

@@ -181,6 +181,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: Column | str
         for batch in texts:
             names, scores, rejected = held.value.predict([t if isinstance(t, str) else None for t in batch])
             yield pd.DataFrame({"lang_pred": names, "score": scores, "rejected": rejected})
+        pa.default_memory_pool().release_unused()  # the worker waits for other jobs' tasks
 
     return predict(text)
 

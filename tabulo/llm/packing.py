@@ -131,6 +131,7 @@ def cut_pieces(docs: DataFrame, tokenizer, end_id: int, capacity: int = SEQUENCE
                     start, stop, piece = stop, stop + capacity, piece + 1
             columns = list(zip(*rows)) or [()] * len(PIECES)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], PIECES)
+        pa.default_memory_pool().release_unused()  # the worker waits for other jobs' tasks
 
     schema = ", ".join(f"{c} bigint" for c in PIECES)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)

@@ -34,9 +34,9 @@ OTHER_SPACE = re.compile(f"[{''.join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000
 # Words whose letters stay letters of one word when composed and lower-cased.
 PLAIN = re.compile(f" ?[{LETTER.replace('À-ÖØ-öø-ɏ', 'À-ÖØ-öø-įı-ɏ')}]+")
 # Different pieces, and different words in them, that a Python worker remembers: about 200 bytes each.
-PIECE_MEMORY, WORD_MEMORY = 250_000, 500_000
+PIECE_MEMORY, WORD_MEMORY = 125_000, 250_000
 # Characters of text cut into pieces at a time.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 500_000
 
 
 def byte_letters() -> list[str]:

@@ -7,10 +7,10 @@ number of columns:
 1. one aggregation gives, per column, the count and ``percentile_approx`` values (a
    Greenwald-Khanna sketch with rank error at most n/accuracy) bracketing each wanted
    rank from below and above;
-2. one grouped count gives, per column, the number of values below its bracket and the
-   count of every distinct value inside it. The bracket spans about 4n/accuracy ranks, so
-   this result is small and bounded however skewed the data is (a value repeated a
-   billion times is one row); it is collected to the driver.
+2. one grouped count gives, per column, the number of values between the brackets and the
+   count of every distinct value inside one. Each wanted quantile has its own bracket of
+   about 4n/accuracy ranks, so at most that many values (a value repeated a billion times is
+   one row) are collected to the driver.
 
 The order statistics are then read off the small sorted (value, count) lists and
 interpolated exactly (``Fraction`` / ``Decimal``), as linear-interpolation quantiles do:
@@ -26,14 +26,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 100_000
-# Largest number of in-bracket groups accepted on the driver; more means the sketch failed.
-MAX_BRACKET_VALUES = 5_000_000
 
 
 def _clamp(q: float) -> float:
     return min(1.0, max(0.0, q))
 
 
+def _merged(spans) -> list[tuple]:
+    """Spans (lowest, highest value) in order, overlapping ones joined."""
+    out: list[tuple] = []
+    for lo, hi in sorted(spans):
+        if out and lo <= out[-1][1]:
+            out[-1] = (out[-1][0], max(hi, out[-1][1]))
+        else:
+            out.append((lo, hi))
+    return out
+
+
 def _ranks(q: Fraction, n: int) -> tuple[int, int, Fraction]:
     p = q * (n - 1)
     lo = p.numerator // p.denominator
@@ -76,57 +85,46 @@ def exact_quantiles_by_column(
         if c in sketch_qs:
             aggs += [F.percentile_approx(c, sketch_qs[c], accuracy).alias(f"p{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
     sk = df.agg(*aggs).first()
-    bracket = {}
+    brackets = {}
     for i, c in enumerate(cols):
         if c not in sketch_qs:
             continue
-        vals = sk[f"p{i}"]
-        lo, hi = min(vals), max(vals)
-        if sketch_qs[c][0] == 0.0:
-            lo = sk[f"lo{i}"]
-        if sketch_qs[c][-1] == 1.0:
-            hi = sk[f"hi{i}"]
-        bracket[c] = (lo, hi)
-
-    parts = []
-    for c, (lo, hi) in bracket.items():
-        v = F.col(c)
-        part = df.select(F.lit(c).alias("column"), F.when(v >= F.lit(lo), v.cast("string")).alias("value")).filter(
-            v.isNotNull() & (v <= F.lit(hi))
-        )
-        parts.append(part)
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    grouped = stacked.groupBy("column", "value").count()
-    found = grouped.collect()
-    if len(found) > MAX_BRACKET_VALUES:
-        raise RuntimeError("quantile brackets too wide; raise the sketch accuracy")
+        lows = [sk[f"lo{i}"] if q == 0.0 else v for q, v in zip(sketch_qs[c][::2], sk[f"p{i}"][::2])]
+        highs = [sk[f"hi{i}"] if q == 1.0 else v for q, v in zip(sketch_qs[c][1::2], sk[f"p{i}"][1::2])]
+        brackets[c] = _merged(zip(lows, highs))
 
+    # One read for all columns. A value outside the brackets only counts towards its gap.
+    entries = []
+    for c, spans in brackets.items():
+        v = F.col(c)
+        passed, inside = F.lit(0), F.lit(False)
+        for lo, hi in spans:
+            passed += (v > F.lit(hi)).cast("int")
+            inside |= v.between(F.lit(lo), F.lit(hi))
+        entries.append(F.struct(F.lit(c).alias("column"), passed.alias("passed"), F.when(inside, v.cast("string")).alias("value")))
+    entry = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").filter(F.col("passed").isNotNull())
     types = {f.name: f.dataType.typeName() for f in df.schema.fields}
-    table: dict[str, list] = {c: [] for c in bracket}
-    below: dict[str, int] = {c: 0 for c in bracket}
-    for r in found:
-        c = r["column"]
-        if r["value"] is None:
-            below[c] += r["count"]
-        else:
-            table[c].append((_parse(r["value"], types[c]), r["count"]))
+    table: dict[str, list] = {c: [] for c in brackets}
+    for r in entry.groupBy("column", "passed", "value").count().collect():
+        c, inside = r["column"], r["value"] is not None
+        table[c].append((r["passed"], inside, _parse(r["value"], types[c]) if inside else 0, r["count"]))
 
     out = {}
     for c in cols:
-        if c not in bracket:
+        if c not in brackets:
             out[c] = [None for _ in wanted[c]]
             continue
         ordered = sorted(table[c])
         n = counts[c]
 
         def at(rank: int):
-            pos, acc = rank - below[c], 0
-            for value, cnt in ordered:
-                acc += cnt
-                if pos < acc:
-                    return value
+            seen = 0
+            for _, inside, value, count in ordered:
+                seen += count
+                if rank < seen:
+                    if inside:
+                        return value
+                    break
             raise RuntimeError(f"rank {rank} of {c} fell outside its bracket")
 
         res = []

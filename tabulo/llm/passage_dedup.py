@@ -42,7 +42,7 @@ HASHED = 16
 # 32 MB: what is sent to every executor, whatever the corpus.
 FILTER_BITS = 2**28
 # Bytes handled at a time; longer texts are taken in slices.
-SLICE = 2_000_000
+SLICE = 500_000
 NO_ID = -(2**63)
 # Letters sorted by at once, of 9 bits each.
 PACKED = 7

@@ -118,7 +118,7 @@ def cut_pieces(docs: DataFrame, tokenizer, end_id: int, capacity: int = SEQUENCE
         numbers = [0] * (capacity + 1)
         for batch in batches:
             rows = []
-            texts = [t or "" for t in batch.column("text").to_pylist()]
+            texts = (t.as_py() or "" for t in batch.column("text"))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
                 ids = memoryview(ids + end)
                 total = len(ids) // 4

@@ -25,7 +25,7 @@ may fall inside a character: where a text is asked for, its broken bytes are dro
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -63,7 +63,12 @@ def _names(data: np.ndarray) -> np.ndarray:
     return np.minimum(h[: len(h) - (count - span)], h[count - span :])
 
 
-def _slices(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
+def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
+    """The texts of `batch`, one at a time, as a batch may be large."""
+    return (t.as_py() or b"" for t in batch.column("text"))
+
+
+def _slices(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
     """Text numbers, offsets in them and joined bytes, about SLICE at a time. Slices of one text
     overlap, so that each of its windows is in just one."""
     rows, offsets, parts, size = [], [], [], 0
@@ -81,7 +86,7 @@ def _slices(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]
         yield np.array(rows), np.array(offsets), parts
 
 
-def stretches(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]]:
+def stretches(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]]:
     """Runs of windows with one name: their name, text number, offset in the text, first and last
     byte in the joined bytes, and those."""
     for rows, offsets, parts in _slices(texts):
@@ -122,12 +127,13 @@ class RunIndex:
     def __init__(self, texts: list[bytes], owners: np.ndarray):
         lengths = np.array([len(t) + 1 for t in texts])
         ends = np.cumsum(lengths) - 1
-        letters = np.zeros(ends[-1] + 1, dtype=np.int64)
+        letters = np.zeros(ends[-1] + 1, dtype=np.int16)
+        number = np.int32 if len(letters) < 2**31 else np.int64
         inner = np.ones(len(letters), dtype=bool)
         inner[ends] = False
-        letters[inner] = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64) + 1
-        text = np.repeat(np.arange(len(texts)), lengths)
-        order, classes = self._sorted_suffixes(letters, text, ends[text] - np.arange(len(letters)))
+        letters[inner] = np.frombuffer(b"".join(texts), np.uint8).astype(np.int16) + 1
+        text = np.repeat(np.arange(len(texts), dtype=number), lengths)
+        order, classes = self._sorted_suffixes(letters, text, ends.astype(number)[text] - np.arange(len(letters), dtype=number))
         before = np.where(order > 0, letters[order - 1], 0)
         self.starts = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
         self.letters = before[self.starts]
@@ -152,9 +158,11 @@ class RunIndex:
             going[: count - k] &= letters[k:] > 0
         order = np.argsort(packed)
         new = np.concatenate([[True], np.diff(packed[order]) != 0])
+        del packed, going
+        order = order.astype(text.dtype)
         # The rank of a suffix is the place of the first one equal to it so far.
-        rank = np.empty(count, dtype=np.int64)
-        rank[order] = np.maximum.accumulate(np.where(new, np.arange(count), 0))
+        rank = np.empty(count, dtype=text.dtype)
+        rank[order] = np.maximum.accumulate(np.where(new, np.arange(count, dtype=text.dtype), 0))
         depth, classes = PACKED, None
         places = np.flatnonzero(~(new & np.append(new[1:], True)))
         while len(places) or classes is None:
@@ -162,7 +170,7 @@ class RunIndex:
             ahead = min(depth, LENGTH - depth) if depth < LENGTH else depth
             equal = order[places]
             then = np.where(left[equal] < depth, text[equal], rank[np.minimum(equal + ahead, count - 1)])
-            key = rank[equal] * count + then
+            key = rank[equal].astype(np.int64) * count + then
             sort = np.argsort(key)
             equal, key = equal[sort], key[sort]
             order[places] = equal
@@ -170,7 +178,7 @@ class RunIndex:
             rank[equal] = np.maximum.accumulate(np.where(new, places, 0))
             depth += ahead
             if depth == LENGTH:
-                classes = np.flatnonzero(rank[order] == np.arange(count))
+                classes = np.flatnonzero(rank[order] == np.arange(count, dtype=text.dtype))
             places = places[~(new & np.append(new[1:], True)[: len(new)])]
         return order, classes
 
@@ -210,7 +218,7 @@ def _repeated_names(docs: DataFrame, buckets: int) -> np.ndarray:
         names, docs_ = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for name, row, *_ in stretches([t or b"" for t in batch.column("text").to_pylist()]):
+            for name, row, *_ in stretches(_texts(batch)):
                 names.append(name)
                 docs_.append(ids[row])
         names, docs_ = np.concatenate(names), np.concatenate(docs_)
@@ -250,7 +258,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             held = []
-            for name, row, offset, first, last, joined in stretches([t or b"" for t in batch.column("text").to_pylist()]):
+            for name, row, offset, first, last, joined in stretches(_texts(batch)):
                 place = (name % np.uint64(FILTER_BITS)).astype(np.int64)
                 chosen = np.flatnonzero(marked.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1)
                 parts = [joined[a:b] for a, b in zip(first[chosen].tolist(), last[chosen].tolist())]
@@ -285,15 +293,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         first_owner = RunIndex(different, owner).first_owners(different)
         windows = np.array([len(t) - LENGTH + 1 for t in different])
         base = np.cumsum(windows) - windows
-        # Every window of every stretch, next to the first document that holds it.
-        count = windows[which]
-        row = np.repeat(np.arange(len(which)), count)
-        inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        repeated = np.flatnonzero(first_owner[base[which[row]] + inside] < doc[row])
-        row, at = row[repeated], inside[repeated]
-        new = np.flatnonzero(np.concatenate([[True], (np.diff(row) > 0) | (np.diff(at) > 1)])[: len(row)])
-        last = np.concatenate([new[1:], [len(row)]])[: len(new)] - 1
-        return pa.table({"doc_id": doc[row[new]], "first": offset[row[new]] + at[new], "last": offset[row[new]] + at[last] + LENGTH})
+        found = []
+        # Some stretches at a time, as many documents may hold the same.
+        groups = np.flatnonzero(np.diff(np.cumsum(windows[which]) // SLICE, prepend=-1))
+        for start, stop in zip(groups, [*groups[1:], len(which)]):
+            # Every window of every stretch, next to the first document that holds it.
+            count = windows[which[start:stop]]
+            row = np.repeat(np.arange(start, stop), count)
+            inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            repeated = np.flatnonzero(first_owner[base[which[row]] + inside] < doc[row])
+            row, at = row[repeated], inside[repeated]
+            new = np.flatnonzero(np.concatenate([[True], (np.diff(row) > 0) | (np.diff(at) > 1)])[: len(row)])
+            last = np.concatenate([new[1:], [len(row)]])[: len(new)] - 1
+            found.append((doc[row[new]], offset[row[new]] + at[new], offset[row[new]] + at[last] + LENGTH))
+        return pa.table([np.concatenate(c) for c in zip(*found)], ["doc_id", "first", "last"])
 
     sent = _mapped(docs, send, "bucket bigint, n bigint, places binary, bytes binary")
     return sent.groupBy("bucket").applyInArrow(search, "doc_id bigint, first bigint, last bigint")

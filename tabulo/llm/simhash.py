@@ -70,7 +70,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t) for t in batch.column("text").to_pylist()], dtype=np.uint64)
+            found = np.array([fingerprint(t.as_py()) for t in batch.column("text")], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 
     return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(compute, "doc_id bigint, fingerprint bigint")

@@ -15,7 +15,7 @@ import hashlib
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -76,7 +76,7 @@ class PieceEncoder:
         # Text between two spaces, as encoded with the space before it.
         self.pieces: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of every text, in order."""
         batch: list[str] = []
         size = 0

@@ -137,7 +137,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer, end_id: int) -> Non
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
+            texts = (t.as_py() or "" for t in batch.column("text"))
             for name, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
                 names.append(name)
                 parts.append(ids + end)

@@ -8,8 +8,9 @@ other right column whose name clashes with a left column gets a suffix (``uf`` b
 appears once with nulls on the right.
 
 By default a null key equals a null key, as in a dataframe merge: rows without a location
-on one day pair with each other. ``match_nulls=False`` gives SQL semantics instead. Either
-way the plan is a hash or sort-merge equi-join: Spark turns a null-safe equality into a
+on one day pair with each other. ``match_nulls=False`` gives SQL semantics instead: right rows
+with a null key are left out before the join, and left ones, which match nothing, are dealt
+over all tasks rather than to the one their null key names. Either way the plan is a hash or sort-merge equi-join: Spark turns a null-safe equality into a
 (coalesced value, is-null flag) key pair, so no nested-loop join is ever planned. A key
 shared by very many left rows is split across tasks by adaptive execution's skew-join
 handling, which can split the left (preserved) side of a left outer join.
@@ -65,9 +66,20 @@ def geo_date_left_join(
     def right_key(c: str) -> Column:
         return r[key_alias.get(c, c)]
 
-    cond = None
-    for lk, rk in zip(left_keys, right_keys):
-        eq = left[lk].eqNullSafe(right_key(rk)) if match_nulls else left[lk] == right_key(rk)
-        cond = eq if cond is None else cond & eq
-    joined = left.join(r, cond, "left")
-    return joined.select(*[left[c] for c in left.columns], *[r[name] for _, name in out_names])
+    if match_nulls:
+        cond = F.lit(True)
+        for lk, rk in zip(left_keys, right_keys):
+            cond = cond & left[lk].eqNullSafe(right_key(rk))
+        joined = left.join(r, cond, "left")
+        return joined.select(*[left[c] for c in left.columns], *[r[name] for _, name in out_names])
+    r_keys = [key_alias.get(c, c) for c in right_keys]
+    complete = F.lit(True)
+    for lk in left_keys:
+        complete = complete & F.col(lk).isNotNull()
+    spread = F.when(complete, F.xxhash64(*left_keys)).otherwise(F.xxhash64(*left.columns))
+    l = left.withColumn("__spread", spread)
+    r = r.dropna(subset=r_keys).withColumn("__right_spread", F.xxhash64(*r_keys))
+    cond = l["__spread"] == r["__right_spread"]
+    for lk, rk in zip(left_keys, r_keys):
+        cond = cond & (l[lk] == r[rk])
+    return l.join(r, cond, "left").select(*[l[c] for c in left.columns], *[r[name] for _, name in out_names])

@@ -1,4 +1,4 @@
-"""Partitioning helpers: broadcasts behind a proven size bound, and spreading narrow scans."""
+"""Join helpers: broadcasts behind a proven size bound, and tables of fixed labels."""
 
 from __future__ import annotations
 
@@ -16,19 +16,6 @@ def broadcast_if_bounded(small: DataFrame, row_bound: int, max_rows: int = MAX_B
     return F.broadcast(small) if row_bound <= max_rows else small
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Round-robin `df` over the session's parallelism when its scan yields fewer splits.
-
-    A table stored as one Parquet row group is read by a single task, which then does all
-    the per-row parsing alone. Large inputs already have at least as many splits as cores
-    and are returned unchanged, so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def label_table(spark: SparkSession, column: str, values) -> DataFrame:
     """A one-column table of fixed labels, built from literals inside the JVM (no Python
     worker), e.g. the groups a report lists even when they are empty."""

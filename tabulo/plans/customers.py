@@ -362,9 +362,13 @@ class CustomerAnalytics:
         if vec.limit(1).count() == 0:
             return rest.unionByName(full.withColumn("cluster", F.lit(None).cast("int")))
         scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(vec)
-        scaled = scaler.transform(vec).persist(StorageLevel.MEMORY_AND_DISK)
+        scaled = scaler.transform(vec).select("_features").persist(StorageLevel.MEMORY_AND_DISK)
+        kmeans = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="_raw_cluster", maxIter=100, tol=1e-9)
         try:
-            model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="_raw_cluster", maxIter=100, tol=1e-9).fit(scaled)
+            model = kmeans.fit(scaled)
+            # A fit that used all its steps may not have converged; longer ones repeat them and go on.
+            while model.summary.numIter >= kmeans.getMaxIter():
+                model = kmeans.setMaxIter(4 * kmeans.getMaxIter()).fit(scaled)
         finally:
             scaled.unpersist()
         assigned = model.transform(scaler.transform(vec))

@@ -195,14 +195,14 @@ class RoadPipeline:
     def preview_rows(self, n: int = 5) -> DataFrame:
         """The first `n` enriched rows of (id, data_inversa, latitude, longitude), nulls first.
 
-        The top left rows are taken first (a per-task top-n, then a merge) and only those
-        are expanded by their match counts, so the full join output is never sorted.
+        The top left rows are taken first (a per-task top-n, then a merge), and only those
+        are joined and expanded by their match counts.
         """
         cols = ["id", "data_inversa", "latitude", "longitude"]
         order = [F.col(c).asc_nulls_first() for c in cols]
-        m = self.accidents_with_match_counts().select(*cols, F.greatest("n", F.lit(1)).alias("copies"))
-        top = m.orderBy(*order).limit(n)
-        expanded = top.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(n)))))
+        top = self.prepare_accidents().select(*cols).orderBy(*order).limit(n)
+        m = self.accidents_with_match_counts(top).select(*cols, F.greatest("n", F.lit(1)).alias("copies"))
+        expanded = m.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(n)))))
         return expanded.select(*cols).orderBy(*order).limit(n)
 
     def ingest_audit(self) -> DataFrame:
@@ -223,27 +223,30 @@ class RoadPipeline:
         )
 
     def cleaning_audit(self) -> DataFrame:
-        """Per dataset: rows in, blank rows removed, repeated rows removed and rows left."""
+        """Per dataset: rows in, blank rows removed, repeated rows removed and rows left.
+
+        Equal rows are counted together first, so that each dataset is read once for all
+        four numbers.
+        """
+        surveys = apply_null_tokens(self.survey_scan(), SURVEY_COLUMNS)
         parts = []
-        for ds, typed, cols, distinct in (
-            (ACCIDENTS, self.accident_typed(), ACCIDENT_COLUMNS, self.accident_distinct()),
-            (SURVEYS, apply_null_tokens(self.survey_scan(), SURVEY_COLUMNS), SURVEY_COLUMNS, self.survey_distinct()),
+        for ds, typed, cols, row in (
+            (ACCIDENTS, self.accident_typed(), ACCIDENT_COLUMNS, ACCIDENT_COLUMNS),
+            (SURVEYS, surveys, SURVEY_COLUMNS, SURVEY_SCHEMA),
         ):
-            nonblank = F.lit(False)
-            for c in cols:
-                nonblank = nonblank | F.col(c).isNotNull()
-            counts = typed.agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(nonblank).alias("nonblank")).withColumn(
-                "dataset", F.lit(ds)
+            distinct = typed.groupBy(*row).agg(F.count(F.lit(1)).alias("copies"))
+            blank = F.coalesce(*[F.col(c).cast("string") for c in cols]).isNull()
+            parts.append(
+                distinct.select("copies", blank.alias("blank")).agg(
+                    F.lit(ds).alias("dataset"),
+                    F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_in"),
+                    F.coalesce(F.sum(F.when(F.col("blank"), F.col("copies"))), F.lit(0)).alias("blank_removed"),
+                    F.count_if(~F.col("blank")).alias("rows_out"),
+                )
             )
-            out = distinct.agg(F.count(F.lit(1)).alias("rows_out")).withColumn("dataset", F.lit(ds))
-            parts.append(counts.join(out, "dataset"))
-        both = parts[0].unionByName(parts[1])
-        return both.select(
-            "dataset",
-            F.col("rows_in").cast("bigint"),
-            (F.col("rows_in") - F.col("nonblank")).cast("bigint").alias("blank_removed"),
-            (F.col("nonblank") - F.col("rows_out")).cast("bigint").alias("duplicates_removed"),
-            F.col("rows_out").cast("bigint"),
+        removed = F.col("rows_in") - F.col("blank_removed") - F.col("rows_out")
+        return parts[0].unionByName(parts[1]).select(
+            "dataset", "rows_in", "blank_removed", removed.alias("duplicates_removed"), "rows_out"
         )
 
     def key_parse_quarantine(self) -> DataFrame:
@@ -253,42 +256,48 @@ class RoadPipeline:
             (ACCIDENTS, self.accident_distinct(), "data_inversa"),
             (SURVEYS, self.survey_distinct(), "data"),
         ):
-            for col, parse in ((date_col, dayfirst_date), ("latitude", coordinate), ("longitude", coordinate)):
-                raw = F.col(col)
-                parts.append(
-                    df.select(F.lit(ds).alias("dataset"), F.lit(col).alias("column_name"), raw.alias("raw")).filter(
-                        raw.isNotNull() & parse(raw).isNull()
-                    )
-                )
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.groupBy("dataset", "column_name", "raw").agg(F.count(F.lit(1)).alias("rows"))
+            keys = ((date_col, dayfirst_date), ("latitude", coordinate), ("longitude", coordinate))
+            failed = F.array(
+                *[
+                    F.struct(F.lit(c).alias("column_name"), F.when(parse(c).isNull(), F.col(c)).alias("raw"))
+                    for c, parse in keys
+                ]
+            )
+            parts.append(df.select(F.lit(ds).alias("dataset"), F.inline(failed)).filter("raw is not null"))
+        return parts[0].unionByName(parts[1]).groupBy("dataset", "column_name", "raw").agg(F.count(F.lit(1)).alias("rows"))
 
     # ------------------------------------------------------------ arrival analysis
 
     def late_survey_matches(self) -> DataFrame:
         """Per survey file: matched rows, rows where the survey arrived after the accident,
-        and the largest delay in whole days."""
+        and the largest delay in whole days.
+
+        Both sides are counted by key and arrival before the join, and the counts multiplied,
+        so rows that share a key are never paired one by one.
+        """
         cat = self.d.catalog(ACCIDENTS).filter("kept").select("file_name", "delivered_at")
         typed = self.accident_typed().join(self.d.small(cat.withColumnRenamed("file_name", LINEAGE)), LINEAGE)
         typed = drop_blank_rows(typed, ACCIDENT_COLUMNS)
         first_seen = typed.groupBy(*ACCIDENT_COLUMNS).agg(F.min("delivered_at").alias("accident_at"))
         left = parse_join_keys(first_seen, "data_inversa")
+        left = left.groupBy(*ACCIDENT_KEYS, "accident_at").agg(F.count(F.lit(1)).alias("accidents"))
 
         scat = self.d.current(SURVEYS).select(F.col("file_name").alias(LINEAGE), F.col("delivered_at").alias("survey_at"))
-        right = self.prepare_surveys().select(*SURVEY_KEYS, LINEAGE).join(self.d.small(scat), LINEAGE)
+        right = self.prepare_surveys().groupBy(*SURVEY_KEYS, LINEAGE).agg(F.count(F.lit(1)).alias("surveys"))
+        right = right.join(self.d.small(scat), LINEAGE)
         cond = (
             (left["latitude"].eqNullSafe(right["latitude"]))
             & (left["longitude"].eqNullSafe(right["longitude"]))
             & (left["data_inversa"].eqNullSafe(right["data"]))
         )
-        pairs = left.join(right, cond, "inner").select(LINEAGE, "accident_at", "survey_at")
+        pairs = left.join(right, cond, "inner").select(
+            LINEAGE, "accident_at", "survey_at", (F.col("accidents") * F.col("surveys")).alias("rows")
+        )
         delay_days = F.floor((F.unix_micros("survey_at") - F.unix_micros("accident_at")) / F.lit(86_400_000_000))
         late = F.col("survey_at") > F.col("accident_at")
         return pairs.groupBy(LINEAGE).agg(
-            F.count(F.lit(1)).alias("matched_rows"),
-            F.count_if(late).alias("late_rows"),
+            F.sum("rows").alias("matched_rows"),
+            F.sum(F.when(late, F.col("rows")).otherwise(0)).alias("late_rows"),
             F.coalesce(F.max(F.when(late, delay_days)), F.lit(0)).cast("bigint").alias("max_delay_days"),
         )
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulo.functions.headers import header_fields
-from tabulo.operators.joins import broadcast_if_bounded, spread_narrow_scan
+from tabulo.operators.joins import broadcast_if_bounded
 from tabulo.session import prepare_session
 from tabulo.sources.schemas import ACCIDENTS, DATASETS, LINEAGE, SURVEYS, target_columns
 
@@ -63,8 +63,8 @@ class Deliveries:
 
         return cls(
             read("source_files"),
-            spread_narrow_scan(read(ROW_TABLES[ACCIDENTS])),
-            spread_narrow_scan(read(ROW_TABLES[SURVEYS])),
+            read(ROW_TABLES[ACCIDENTS]),
+            read(ROW_TABLES[SURVEYS]),
         )
 
     def rows(self, dataset: str) -> DataFrame:

@@ -182,3 +182,17 @@ def test_hot_null_key_group_is_split_across_tasks(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_sql_nulls_leave_no_hot_task(spark):
+    """Null keys match nothing, however many rows either side has of them."""
+    left = spark.createDataFrame([(i, None if i % 2 else 1.0, 2.0, "d") for i in range(400)], "id int, latitude double, longitude double, data_inversa string")
+    right = spark.createDataFrame([(None, 2.0, "d", "x"), (None, 2.0, "d", "x"), (1.0, 2.0, "d", "y")], "latitude double, longitude double, data string, km string")
+    joined = geo_date_left_join(left, right.hint("merge"), match_nulls=False)
+    assert joined.groupBy("km").count().orderBy("km").collect() == [(None, 200), ("y", 200)]
+    spread = joined.filter("km is null").groupBy(F.spark_partition_id().alias("task")).count()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert spread.count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -35,8 +35,9 @@ SAMPLE_PER_LANGUAGE = 500
 UNDETERMINED = "und"
 # Characters handled at a time; longer texts are counted in slices.
 SLICE = 500_000
-# A text is rejected below this part of the cosine that 1 in 1000 training texts stays under.
-REJECT_BELOW = 0.5
+# A text is rejected below this part of the cosine that 1 in 1000 training texts stays under. Texts
+# of other languages stay below it, odd ones of the learned languages above.
+REJECT_BELOW = 0.7
 # Short texts are far from every centroid whatever their language: below so many letters, the
 # limit shrinks with them.
 ENOUGH_LETTERS = 100
@@ -105,6 +106,11 @@ def _cluster(vectors: np.ndarray, k: int, turns: int = 15) -> np.ndarray:
     return centroids
 
 
+def _leeway(counts: np.ndarray) -> np.ndarray:
+    """The part of the limit that holds for each text, by its number of letters."""
+    return np.minimum(counts.sum(axis=1) / ENOUGH_LETTERS, 1)
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]  # of each centroid
@@ -125,7 +131,8 @@ class LanguageModel:
             centroids.append(found)
         centroids = np.vstack(centroids)
         nearest = (vectors @ centroids.T).max(axis=1)
-        limit = REJECT_BELOW * float(np.quantile(nearest, 0.001))
+        # Short texts count with their leeway, or they would set the limit for all.
+        limit = REJECT_BELOW * float(np.quantile(nearest / _leeway(counts), 0.001))
         return cls(names, centroids.astype(np.float32), idf.astype(np.float32), limit)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -137,7 +144,7 @@ class LanguageModel:
             cosines = _normalised(np.log1p(counts) * self.idf) @ self.centroids.T
             best = cosines.argmax(axis=1) if self.languages else np.zeros(len(counts), int)
             names += [self.languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
-            limits.append(self.reject_below * np.minimum(counts.sum(axis=1) / ENOUGH_LETTERS, 1))
+            limits.append(self.reject_below * _leeway(counts))
             scores.append(np.where(known, np.clip(cosines.max(axis=1, initial=0), 0, 1), 0.0))
         scores = np.concatenate([np.zeros(0), *scores])
         rejected = (scores < np.concatenate([np.zeros(0), *limits])) | (np.array(names) == UNDETERMINED)

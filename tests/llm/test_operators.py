@@ -211,6 +211,23 @@ def test_languages(spark, sf_mid):
     assert names[:3] == ["und"] * 3 and (scores[:3] == 0).all() and rejected.all()
 
 
+@pytest.mark.parametrize("unlearned", ["de", "en", "es", "fr"])
+def test_unlearned_languages_are_rejected(spark, sf_mid, unlearned):
+    docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
+    model = language_id.fit_languages(docs.filter(F.col("lang") != unlearned))
+    long = docs.filter("length(text) >= 200").toPandas()
+    other = long[long.lang == unlearned].text.tolist()
+    assert len(other) > 20 and model.predict(other)[2].mean() > 0.95
+    # Made up for the test: the same texts in Cyrillic letters.
+    cyrillic = ["".join(chr(0x430 + ord(c) * 7 % 32) if c.isalpha() else c for c in t.lower()) for t in long.text]
+    assert model.predict(cyrillic)[2].mean() > 0.99
+
+
+def test_learned_languages_are_kept(spark, sf_mid):
+    docs = spark.read.parquet(f"{sf_mid}/documents.parquet").filter("text rlike '[A-Za-z]'")
+    assert language_id.keep_identified(docs).count() == docs.count()
+
+
 def test_toxicity(spark, sf_mid):
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet").select("doc_id", "toxic")
     found = toxicity.document_toxicity(spark, sf_mid).join(labels, "doc_id").filter("held_out").toPandas()

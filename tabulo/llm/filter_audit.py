@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabulo.llm.common import UPPER, read_table
+from tabulo.llm.common import UPPER, checkpointed, read_table
 from tabulo.llm.term_matrix import document_term_matrix, word_counts
 
 MIN_WORDS, MIN_DIFFERENT, MAX_CAPITALS = 100, 80, 10
@@ -74,6 +74,7 @@ def failed_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # document of a text is no copy; rows that repeat its id aren't either.
     rows = rows.groupBy(*alike, "doc_id").agg(F.count("*").alias("n"))
     rows = rows.groupBy(*alike).agg(F.min(F.struct("doc_id", "n")).alias("first"), F.sum("n").alias("n"))
+    rows = checkpointed(rows)  # used twice below
     first = rows.groupBy("digest").agg(F.min("first.doc_id").alias("first_id"))
     rows = rows.join(first, "digest")
     originals = F.when(F.col("first.doc_id") == F.col("first_id"), F.col("first.n")).otherwise(0)

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tabulo.llm.common import checkpointed
 
 # Text in a shard, unless one document alone is longer.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 8_000_000
 # Words that a bucket numbers.
 BUCKET_BYTES = 8_000_000
 

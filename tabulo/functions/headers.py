@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column
@@ -81,6 +82,53 @@ def split_header(header: bytes) -> list[dict]:
     return fields
 
 
+def plain_name(latin1_name: str, encoding: str) -> str:
+    """The letters a-z and digits of a name decoded by its file's `encoding`, without accents or case, so that
+    'KM-Final' and 'Observação' can be told in files of any encoding."""
+    name = latin1_name.encode("latin-1").decode("latin-1" if encoding == "ISO-8859-1" else "utf-8", errors="ignore")
+    letters = "".join(c for c in unicodedata.normalize("NFKD", name) if not unicodedata.combining(c))
+    return re.sub("[^a-z0-9]", "", letters.lower())
+
+
+def bind_header(header: bytes, encoding: str, targets: Sequence[str]) -> dict:
+    """Which fields of a header line hold which columns.
+
+    ``positions`` has the field of every target, 0 if there is none: the field so named, or else the first
+    whose plain name is the target's without '_'. Targets found only that way are in ``recovered``. All
+    other named fields are in ``others``, with their normalised names."""
+    fields = [f for f in split_header(header) if not f["unnamed"]]
+    named, plain = {}, {}
+    for f in fields:
+        named.setdefault(f["column_name"], f["position"])
+        plain.setdefault(plain_name(f["header_name"], encoding), f["position"])
+    positions = [named.get(t) or plain.get(t.replace("_", ""), 0) for t in targets]
+    return {
+        "positions": positions,
+        "recovered": [t for t, at in zip(targets, positions) if at and t not in named],
+        "others": [{"column_name": f["column_name"], "position": f["position"]} for f in fields if f["position"] not in positions],
+    }
+
+
+BINDING = (
+    T.StructType()
+    .add("positions", T.ArrayType(T.IntegerType()))
+    .add("recovered", T.ArrayType(T.StringType()))
+    .add("others", T.ArrayType(T.StructType().add("column_name", "string").add("position", "integer")))
+)
+
+
+def header_binding(header_raw: str, encoding: str, targets: Sequence[str]) -> Column:
+    """`bind_header` for a column of header lines."""
+    targets = tuple(targets)
+
+    @F.pandas_udf(BINDING)
+    def bind(headers: pd.Series, encodings: pd.Series) -> pd.DataFrame:
+        rows = [bind_header(bytes(h), e, targets) for h, e in zip(headers, encodings)]
+        return pd.DataFrame(rows, columns=BINDING.names)
+
+    return bind(header_raw, encoding)
+
+
 @F.pandas_udf(HEADER_FIELDS)
 def _header_fields_udf(headers: pd.Series) -> pd.Series:
     return headers.map(lambda h: None if h is None else split_header(bytes(h)))

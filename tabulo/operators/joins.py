@@ -1,7 +1,10 @@
-"""Join helpers: broadcasts behind a proven size bound, and tables of fixed labels."""
+"""Join helpers: broadcasts behind a proven size bound, left joins with many null keys, and tables of
+fixed labels."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,19 @@ def broadcast_if_bounded(small: DataFrame, row_bound: int, max_rows: int = MAX_B
     return F.broadcast(small) if row_bound <= max_rows else small
 
 
+def left_join_values(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join on equal values of the columns `on`, which appear once; nulls match nothing.
+
+    Left rows with a null key are dealt over all tasks, not to the one that their null key names."""
+    complete = F.lit(True)
+    for c in on:
+        complete = complete & F.col(c).isNotNull()
+    spread = F.when(complete, F.xxhash64(*on)).otherwise(F.xxhash64(*left.columns))
+    left = left.withColumn("_spread", spread)
+    right = right.dropna(subset=list(on)).withColumn("_spread", F.xxhash64(*on))
+    return left.join(right, [*on, "_spread"], "left").drop("_spread")
+
+
 def label_table(spark: SparkSession, column: str, values) -> DataFrame:
     """A one-column table of fixed labels, built from literals inside the JVM (no Python
     worker), e.g. the groups a report lists even when they are empty."""

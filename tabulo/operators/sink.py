@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabulo.session import checkpoint_dir
+
 _SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
 
 
@@ -84,6 +86,14 @@ def publish_csv(df: DataFrame, folder: str, name: str, sep: str = ";") -> str:
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written once as Parquet under the shared checkpoint folder and read back, for jobs that report
+    on a result before returning it."""
+    path = new_run_path(checkpoint_dir(df.sparkSession), name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def latest_run(spark: SparkSession, folder: str, name: str) -> str | None:
     """The newest finished run under ``<folder>/<name>/``, or None."""
     jvm = spark.sparkContext._jvm

@@ -498,7 +498,9 @@ class CustomerAnalytics:
             p = p.filter((F.col("usa_app_mobile") == "Não") & (F.col("numero_transacoes_mes") > F.lit(m)))
         return p.select(CUSTOMER_ID, "numero_transacoes_mes", age_band().alias("faixa_etaria"), "tipo_conta")
 
-    def engagement(self) -> DataFrame:
+    def engagement(self, *others: str) -> DataFrame:
+        """Each customer's age band, app use and whether they might move to the app, with `others` of the
+        prepared columns."""
         m = self.median_transactions()
         p = self.prepare()
         app = F.col("usa_app_mobile")
@@ -506,7 +508,7 @@ class CustomerAnalytics:
         tx = F.col("numero_transacoes_mes")
         above = tx > F.lit(m) if m is not None else F.lit(None).cast("boolean")
         cand = F.when(usa, False).when(~usa & tx.isNotNull(), above)
-        return p.select(CUSTOMER_ID, age_band().alias("faixa_etaria"), usa.alias("usa_app"), cand.alias("candidato_migracao"))
+        return p.select(CUSTOMER_ID, age_band().alias("faixa_etaria"), usa.alias("usa_app"), cand.alias("candidato_migracao"), *others)
 
     # ------------------------------------------------------------ churn
 

@@ -11,9 +11,12 @@ By default a null key equals a null key, as in a dataframe merge: rows without a
 on one day pair with each other. ``match_nulls=False`` gives SQL semantics instead: right rows
 with a null key are left out before the join, and left ones, which match nothing, are dealt
 over all tasks rather than to the one their null key names. Either way the plan is a hash or sort-merge equi-join: Spark turns a null-safe equality into a
-(coalesced value, is-null flag) key pair, so no nested-loop join is ever planned. A key
-shared by very many left rows is split across tasks by adaptive execution's skew-join
-handling, which can split the left (preserved) side of a left outer join.
+(coalesced value, is-null flag) key pair, so no nested-loop join is ever planned.
+
+A key may have very many rows on either side, null keys above all. Adaptive execution splits
+the left side of such a join, but hands every part all right rows of the key. So right rows of
+keys with more than ``SPLIT_ROWS`` are dealt to several groups, and their left rows are copied
+to each. Every pair still meets exactly once.
 """
 
 from __future__ import annotations
@@ -24,6 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RIGHT_SUFFIX = "_dnit"
+# Right rows of one key that a task may have to hold.
+SPLIT_ROWS = 100_000
+# Keys that are split at most, the largest ones: they are broadcast. Others would hold under 1/1000 of all rows.
+SPLIT_KEYS = 1000
 
 
 def check_keys(df: DataFrame, keys: Sequence[str], side: str) -> None:
@@ -33,6 +40,34 @@ def check_keys(df: DataFrame, keys: Sequence[str], side: str) -> None:
             raise KeyError(f"join key column missing on the {side} side: {c}")
 
 
+def _same(a_keys: Sequence[str], b_keys: Sequence[str]) -> Column:
+    """Whether all keys are equal, null equal to null."""
+    cond = F.lit(True)
+    for x, y in zip(a_keys, b_keys):
+        cond = cond & F.col(x).eqNullSafe(F.col(y))
+    return cond
+
+
+def _join_in_groups(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Left join with `columns` of `right` where keys are equal, with the right rows of large keys in groups."""
+    names = [f"__key_{i}" for i in range(len(right_keys))]
+    sizes = right.groupBy(*[F.col(c).alias(n) for c, n in zip(right_keys, names)]).agg(F.count("*").alias("__rows"))
+    large = sizes.filter(F.col("__rows") > SPLIT_ROWS).orderBy(F.desc("__rows"), *names).limit(SPLIT_KEYS)
+    large = F.broadcast(large.select(*names, F.ceil(F.col("__rows") / SPLIT_ROWS).alias("__groups")))
+
+    def grouped(df: DataFrame, keys: Sequence[str], group: Column, marker: str) -> DataFrame:
+        found = df.join(large, _same(keys, names), "left")
+        return found.select(*df.columns, group.alias(marker), F.col("__groups").isNotNull().alias(f"{marker}_split"))
+
+    groups = F.coalesce("__groups", F.lit(1))
+    l = grouped(left, left_keys, F.explode(F.sequence(F.lit(0), groups - 1)), "__left")
+    r = grouped(right, right_keys, F.pmod(F.xxhash64(*right.columns), groups), "__right")
+    joined = l.join(r, _same(left_keys, right_keys) & (F.col("__left") == F.col("__right")), "left")
+    # A split key has partners for sure; a group of it without any is no missing partner.
+    joined = joined.filter(~F.col("__left_split") | F.col("__right").isNotNull())
+    return joined.select(*left.columns, *columns)
+
+
 def geo_date_left_join(
     left: DataFrame,
     right: DataFrame,
@@ -63,15 +98,8 @@ def geo_date_left_join(
             out_names.append((c, name))
     r = right.select(*renamed)
 
-    def right_key(c: str) -> Column:
-        return r[key_alias.get(c, c)]
-
     if match_nulls:
-        cond = F.lit(True)
-        for lk, rk in zip(left_keys, right_keys):
-            cond = cond & left[lk].eqNullSafe(right_key(rk))
-        joined = left.join(r, cond, "left")
-        return joined.select(*[left[c] for c in left.columns], *[r[name] for _, name in out_names])
+        return _join_in_groups(left, r, left_keys, [key_alias.get(c, c) for c in right_keys], [name for _, name in out_names])
     r_keys = [key_alias.get(c, c) for c in right_keys]
     complete = F.lit(True)
     for lk in left_keys:

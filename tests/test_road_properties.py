@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tabulo.operators import enrich
 from tabulo.operators.enrich import geo_date_left_join
 from tabulo.operators.sink import csv_data_lines, plain_double, publish_csv, read_csv_run
 from tabulo.plans.road import RoadPipeline
@@ -184,6 +185,29 @@ def test_hot_null_key_group_is_split_across_tasks(spark):
                 spark.conf.set(k, v)
 
 
+def test_hot_null_key_group_of_surveys_is_split(spark, monkeypatch):
+    """Most surveys lack a key: no task may hold all of them, and every pair still appears once."""
+    monkeypatch.setattr(enrich, "SPLIT_ROWS", 500)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        place = F.when(F.col("id") % 10 == 0, (F.col("id") % 70).cast("double"))
+        day = F.lit("2022-01-01").cast("date")
+        left = spark.range(60).select("id", place.alias("latitude"), F.lit(1.0).alias("longitude"), day.alias("data_inversa"))
+        right = spark.range(5000).select(place.alias("latitude"), F.lit(1.0).alias("longitude"), day.alias("data"), F.col("id").alias("icm"))
+        pairs = geo_date_left_join(left, right).withColumn("task", F.spark_partition_id())
+        hot = pairs.filter("latitude is null")
+        assert hot.count() == hot.select("id", "icm").distinct().count() == 54 * 4500
+        assert hot.groupBy("task").agg(F.count_distinct("icm").alias("n")).agg(F.max("n")).first()[0] < 4500 / 2
+        plain = left.join(right, left.latitude == right.latitude)
+        assert pairs.filter("latitude is not null").count() == plain.count()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+
+
 def test_sql_nulls_leave_no_hot_task(spark):
     """Null keys match nothing, however many rows either side has of them."""
     left = spark.createDataFrame([(i, None if i % 2 else 1.0, 2.0, "d") for i in range(400)], "id int, latitude double, longitude double, data_inversa string")

@@ -9,6 +9,7 @@ import logging
 from tabulo.plans.road import run_enrichment
 from tabulo.sources.csv_folder import deliveries_from_csv_folders
 from tabulo.session import build_session
+from tabulo.sources.deliveries import Deliveries
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -27,11 +28,11 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("give --data, or --accidents and --surveys")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     spark = build_session(args.master)
-    deliveries = None
-    if not args.data:
+    if args.data:
+        deliveries = Deliveries.from_parquet(spark, args.data)
+    else:
         deliveries = deliveries_from_csv_folders(spark, args.accidents, args.surveys, args.encoding)
-    path = run_enrichment(spark, args.data, args.out, match_nulls=not args.sql_nulls, deliveries=deliveries)
-    logging.getLogger("tabulo").info("published %s", path)
+    run_enrichment(deliveries, args.out, match_nulls=not args.sql_nulls)
 
 
 if __name__ == "__main__":

@@ -48,7 +48,10 @@ def as_column(c: Column | str) -> Column:
 
 def null_if_token(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """Null when the whole cell equals a missing-value token; the text otherwise."""
-    c = as_column(c)
+    if isinstance(c, str):
+        # One call to Spark, not one for each token, as wide tables have many columns.
+        listed = ", ".join("'{}'".format(t.replace("\\", "\\\\").replace("'", "\\'")) for t in tokens)
+        return F.expr(f"case when `{c}` not in ({listed}) then `{c}` end")
     return F.when(~c.isin(*tokens), c)
 
 

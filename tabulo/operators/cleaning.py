@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulo.functions.text import coordinate, dayfirst_date, null_if_token, strict_bigint
+from tabulo.functions.text import coordinate, dayfirst_date, null_if_token
 
 
 def apply_null_tokens(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -16,12 +16,6 @@ def apply_null_tokens(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.select(*[null_if_token(c).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def type_integers(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Cast `columns` to bigint: optional sign and digits, white-space padded; else null."""
-    cols = set(columns)
-    return df.select(*[strict_bigint(c).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
 def drop_blank_rows(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Remove rows that are null in every one of `columns`; white space is not null.
 

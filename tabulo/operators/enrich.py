@@ -48,10 +48,11 @@ def _same(a_keys: Sequence[str], b_keys: Sequence[str]) -> Column:
     return cond
 
 
-def _join_in_groups(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Left join with `columns` of `right` where keys are equal, with the right rows of large keys in groups."""
+def _join_in_groups(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str], columns: Sequence[str], keys: DataFrame) -> DataFrame:
+    """Left join with `columns` of `right` where keys are equal, with the right rows of those keys in groups
+    that are large in `keys`."""
     names = [f"__key_{i}" for i in range(len(right_keys))]
-    sizes = right.groupBy(*[F.col(c).alias(n) for c, n in zip(right_keys, names)]).agg(F.count("*").alias("__rows"))
+    sizes = keys.toDF(*names).groupBy(*names).agg(F.count("*").alias("__rows"))
     large = sizes.filter(F.col("__rows") > SPLIT_ROWS).orderBy(F.desc("__rows"), *names).limit(SPLIT_KEYS)
     large = F.broadcast(large.select(*names, F.ceil(F.col("__rows") / SPLIT_ROWS).alias("__groups")))
 
@@ -77,8 +78,12 @@ def geo_date_left_join(
     suffix: str = RIGHT_SUFFIX,
     left_name: str = "accidents",
     right_name: str = "surveys",
+    right_key_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join `right` onto `left` where every key pair is equal."""
+    """Left-join `right` onto `left` where every key pair is equal.
+
+    `right_key_rows` may give the keys of `right` from a plan that is cheaper to count; each must be in
+    `right` too."""
     check_keys(left, left_keys, left_name)
     check_keys(right, right_keys, right_name)
 
@@ -99,7 +104,8 @@ def geo_date_left_join(
     r = right.select(*renamed)
 
     if match_nulls:
-        return _join_in_groups(left, r, left_keys, [key_alias.get(c, c) for c in right_keys], [name for _, name in out_names])
+        keys = right.select(*right_keys) if right_key_rows is None else right_key_rows.select(*right_keys)
+        return _join_in_groups(left, r, left_keys, [key_alias.get(c, c) for c in right_keys], [name for _, name in out_names], keys)
     r_keys = [key_alias.get(c, c) for c in right_keys]
     complete = F.lit(True)
     for lk in left_keys:

@@ -1,8 +1,9 @@
-"""CSV publishing: ';'-separated UTF-8 part files with a header, written as a new run.
+"""CSV publishing: ';'-separated UTF-8 part files with a header, under a name.
 
-Each publication goes to a fresh ``<folder>/<name>/run-<UTC time>-<id>/`` folder, so an
-earlier output is never deleted by this code; readers take the newest run that finished
-(the one with a ``_SUCCESS`` marker), which replaces earlier outputs for them completely.
+Each publication goes to a fresh ``<folder>/<name>/run-<UTC time>-<id>/`` folder, and what is
+published under a name is its newest finished run (the one with a ``_SUCCESS`` marker). So a new
+publication replaces the earlier one completely and at once, readers of the earlier one are not
+disturbed, and this code deletes nothing.
 
 Values are formatted before writing so that they read back to the same values: dates as
 ``yyyy-MM-dd``, doubles as the plain decimal Java prints (no exponent), nulls as empty
@@ -71,6 +72,8 @@ def csv_options(sep: str = ";") -> dict[str, str]:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "lineSep": "\n",
+        # Else cells that start with '#' are quoted too.
+        "comment": "\x01",
     }
 
 
@@ -94,28 +97,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def latest_run(spark: SparkSession, folder: str, name: str) -> str | None:
-    """The newest finished run under ``<folder>/<name>/``, or None."""
+def latest_run(spark: SparkSession, folder: str, name: str) -> str:
+    """The newest finished run under ``<folder>/<name>/``."""
     jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}")
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return None
-    runs = sorted(
-        s.getPath().toString()
-        for s in fs.listStatus(base)
-        if s.isDirectory() and s.getPath().getName().startswith("run-")
-    )
-    done = [r for r in runs if fs.exists(jvm.org.apache.hadoop.fs.Path(r + "/_SUCCESS"))]
-    return done[-1] if done else None
-
-
-def read_csv_run(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ";") -> DataFrame:
-    """Read a published run back with declared types; empty fields are null."""
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}/run-*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = sorted(s.getPath().getParent().toString() for s in fs.globStatus(pattern) or [])
+    if not done:
+        raise FileNotFoundError(f"nothing is published as {name} in {folder}")
+    return done[-1]
+
+
+def read_published(spark: SparkSession, folder: str, name: str, schema: T.StructType | str, sep: str = ";") -> DataFrame:
+    """What is published under a name, with declared types; empty fields are null."""
+    path = latest_run(spark, folder, name)
     return spark.read.options(**csv_options(sep)).option("multiLine", "true").schema(schema).csv(path)
 
 
-def csv_data_lines(spark: SparkSession, path: str, columns: list[str], sep: str = ";") -> DataFrame:
-    """The data lines of a published run as text (header lines left out)."""
-    header = sep.join(columns)
-    return spark.read.text(path).filter(F.col("value") != header).select(F.col("value").alias("line"))
+def csv_records(published: DataFrame, sep: str = ";") -> DataFrame:
+    """The text ``line`` of each record in the files, from its cells as `read_published` gives them in text
+    columns. A record whose cells hold line breaks is one row."""
+    special = f"[{sep}\"\r\n]"
+
+    def field(c: str) -> Column:
+        text = F.coalesce(F.col(c), F.lit(""))
+        return F.when(text.rlike(special), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+
+    return published.select(F.concat_ws(sep, *[field(c) for c in published.columns]).alias("line"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabulo.functions.text import coordinate, dayfirst_date, decimal_comma_number, null_if_token, strict_bigint
@@ -26,7 +26,7 @@ from tabulo.operators.cleaning import (
 )
 from tabulo.operators.enrich import geo_date_left_join
 from tabulo.operators.joins import label_table
-from tabulo.operators.sink import csv_data_lines, publish_csv, read_csv_run
+from tabulo.operators.sink import csv_records, publish_csv, read_published
 from tabulo.session import checkpoint_dir
 from tabulo.sources.deliveries import Deliveries
 from tabulo.sources.schemas import (
@@ -50,10 +50,21 @@ def _lit_array(values) -> Column:
 
 
 class RoadPipeline:
-    """All road jobs over one set of delivery tables. Every method returns a lazy plan."""
+    """All road jobs over one set of delivery tables. Every method returns a lazy plan.
 
-    def __init__(self, deliveries: Deliveries):
+    With `watch`, rows are counted as they pass the cleaning steps: ``watched`` has the counts by dataset
+    and step (read, filled, distinct) once a plan has run."""
+
+    def __init__(self, deliveries: Deliveries, watch: bool = False):
         self.d = deliveries
+        self.watch = watch
+        self.watched: dict[tuple[str, str], Observation] = {}
+
+    def _watched(self, df: DataFrame, dataset: str, step: str) -> DataFrame:
+        if not self.watch:
+            return df
+        self.watched[dataset, step] = Observation(f"{dataset}_{step}")
+        return df.observe(self.watched[dataset, step], F.count("*").alias("rows"))
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> "RoadPipeline":
@@ -81,11 +92,12 @@ class RoadPipeline:
         and the integer columns need a parse to tell.
         """
         text_first = [c for c in ACCIDENT_COLUMNS if c not in ACCIDENT_INTEGER_COLUMNS] + list(ACCIDENT_INTEGER_COLUMNS)
-        return drop_blank_rows(self.accident_typed().select(*ACCIDENT_COLUMNS), text_first)
+        typed = self._watched(self.accident_typed().select(*ACCIDENT_COLUMNS), ACCIDENTS, "read")
+        return self._watched(drop_blank_rows(typed, text_first), ACCIDENTS, "filled")
 
     def accident_distinct(self) -> DataFrame:
         """One row per distinct accident row, compared before key parsing, across files."""
-        return drop_duplicate_rows(self.accident_nonblank())
+        return self._watched(drop_duplicate_rows(self.accident_nonblank()), ACCIDENTS, "distinct")
 
     def prepare_accidents(self) -> DataFrame:
         """Clean, typed, join-ready accidents: date and coordinates parsed."""
@@ -99,12 +111,12 @@ class RoadPipeline:
 
     def survey_nonblank(self) -> DataFrame:
         """Null tokens applied; rows null in all 13 survey columns removed."""
-        typed = apply_null_tokens(self.survey_scan(), SURVEY_COLUMNS)
-        return drop_blank_rows(typed, SURVEY_COLUMNS)
+        typed = self._watched(apply_null_tokens(self.survey_scan(), SURVEY_COLUMNS), SURVEYS, "read")
+        return self._watched(drop_blank_rows(typed, SURVEY_COLUMNS), SURVEYS, "filled")
 
     def survey_distinct(self) -> DataFrame:
         """One row per distinct survey line per file name: copies under other names survive."""
-        return drop_duplicate_rows(self.survey_nonblank().select(*SURVEY_SCHEMA))
+        return self._watched(drop_duplicate_rows(self.survey_nonblank().select(*SURVEY_SCHEMA)), SURVEYS, "distinct")
 
     def prepare_surveys(self) -> DataFrame:
         """Clean, join-ready surveys with the source file name, in target column order."""
@@ -115,9 +127,14 @@ class RoadPipeline:
     def enrich(self, match_nulls: bool = True) -> DataFrame:
         """Each accident row left-joined to every survey row at its place on its day."""
         return geo_date_left_join(
-            self.prepare_accidents(), self.prepare_surveys(), ACCIDENT_KEYS, SURVEY_KEYS, match_nulls
+            self.prepare_accidents(), self.prepare_surveys(), ACCIDENT_KEYS, SURVEY_KEYS, match_nulls, right_key_rows=self.survey_keys()
         )
 
+    def survey_keys(self) -> DataFrame:
+        """The join keys of all survey lines, repeated ones too, without shuffling whole lines."""
+        plain = RoadPipeline(self.d)
+        return parse_join_keys(plain.survey_nonblank().select(*SURVEY_KEYS), "data")
+
     def survey_key_counts(self) -> DataFrame:
         """Per survey join key: ``n`` rows and ``n_dated`` rows with a non-null date.
 
@@ -145,9 +162,11 @@ class RoadPipeline:
         )
 
     def unmatched_accidents(self) -> DataFrame:
-        """Prepared accident rows that no survey row matches (null keys matching null)."""
+        """Prepared accident rows that no survey row matches (null keys matching null).
+
+        Each key of the surveys is looked for once, so whole survey rows aren't shuffled."""
         left = self.prepare_accidents()
-        right = self.prepare_surveys().select(*SURVEY_KEYS)
+        right = self.survey_keys().distinct()
         cond = (
             (left["latitude"].eqNullSafe(right["latitude"]))
             & (left["longitude"].eqNullSafe(right["longitude"]))
@@ -250,20 +269,26 @@ class RoadPipeline:
         )
 
     def key_parse_quarantine(self) -> DataFrame:
-        """Key text that is present but does not parse, with how many clean rows carry it."""
+        """Key text that is present but does not parse, with how many clean rows carry it.
+
+        Equal rows share their keys, so only rows with a bad one are looked through for repeats."""
         parts = []
         for ds, df, date_col in (
-            (ACCIDENTS, self.accident_distinct(), "data_inversa"),
-            (SURVEYS, self.survey_distinct(), "data"),
+            (ACCIDENTS, self.accident_nonblank(), "data_inversa"),
+            (SURVEYS, self.survey_nonblank().select(*SURVEY_SCHEMA), "data"),
         ):
             keys = ((date_col, dayfirst_date), ("latitude", coordinate), ("longitude", coordinate))
+            bad = F.lit(False)
+            for c, parse in keys:
+                bad = bad | (F.col(c).isNotNull() & parse(c).isNull())
             failed = F.array(
                 *[
                     F.struct(F.lit(c).alias("column_name"), F.when(parse(c).isNull(), F.col(c)).alias("raw"))
                     for c, parse in keys
                 ]
             )
-            parts.append(df.select(F.lit(ds).alias("dataset"), F.inline(failed)).filter("raw is not null"))
+            rows = drop_duplicate_rows(df.filter(bad))
+            parts.append(rows.select(F.lit(ds).alias("dataset"), F.inline(failed)).filter("raw is not null"))
         return parts[0].unionByName(parts[1]).groupBy("dataset", "column_name", "raw").agg(F.count(F.lit(1)).alias("rows"))
 
     # ------------------------------------------------------------ arrival analysis
@@ -311,20 +336,10 @@ class RoadPipeline:
         lines = self.prepare_surveys().select(*cols, LINEAGE).distinct()
         names = lines.groupBy(*cols).agg(F.array_sort(F.collect_list(LINEAGE)).alias("names"))
         sets = names.filter(F.size("names") > 1).groupBy("names").agg(F.count(F.lit(1)).alias("lines"))
-        n = F.size("names")
-        pairs = F.flatten(
-            F.transform(
-                F.sequence(F.lit(0), n - 2),
-                lambda i: F.transform(
-                    F.sequence(i + 1, n - 1),
-                    lambda j: F.struct(F.element_at("names", i + 1).alias("a"), F.element_at("names", j + 1).alias("b")),
-                ),
-            )
-        )
-        exploded = sets.select(F.explode(pairs).alias("p"), "lines")
-        return exploded.groupBy(F.col("p.a").alias("arquivo_a"), F.col("p.b").alias("arquivo_b")).agg(
-            F.sum("lines").cast("bigint").alias("shared_rows")
-        )
+        first = sets.select("names", "lines", F.explode("names").alias("arquivo_a"))
+        second = sets.select("names", F.explode("names").alias("arquivo_b"))
+        pairs = first.join(second, "names").filter("arquivo_a < arquivo_b")
+        return pairs.groupBy("arquivo_a", "arquivo_b").agg(F.sum("lines").cast("bigint").alias("shared_rows"))
 
     def road_condition_severity(self, band_width: int = 20) -> DataFrame:
         """Accident outcomes by the pavement condition of the matched survey.
@@ -454,15 +469,32 @@ def merge_folder_deliveries(d: Deliveries) -> DataFrame:
     )
 
 
-def union_by_name(d: Deliveries, dataset: str = ACCIDENTS) -> DataFrame:
-    """All current readable files of a folder stacked by header name.
+def union_by_name(d: Deliveries) -> DataFrame:
+    """All lines of the current readable files of both folders in one table, by column name.
+
+    ``dataset`` and ``arquivo_origem`` tell where a line came from. A column is null in the lines of files
+    whose header lacks it, so also where only the other folder has it."""
+    stacked = [d.scan(ds).withColumn("dataset", F.lit(ds)) for ds in DATASETS]
+    columns = dict.fromkeys(("dataset", LINEAGE, *ACCIDENT_COLUMNS, *SURVEY_COLUMNS))
+    return stacked[0].unionByName(stacked[1], allowMissingColumns=True).select(*columns)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def report_files(d: Deliveries) -> None:
+    """Log one line per current file: read, or skipped whole. There is one row per file."""
+    for r in skip_bad_files(d).orderBy("dataset", "file_name").toLocalIterator():
+        if r["kept"]:
+            log.info("read %s (%s): %d lines", r["file_name"], r["dataset"], r["lines"])
+        else:
+            log.warning("skipped %s (%s): %d of %d lines too long", r["file_name"], r["dataset"], r["overflow_lines"], r["lines"])
+
 
-    Columns are ``arquivo_origem`` and the union of the files' normalised header names:
-    target names in target order, then other names in order of first appearance. A column
-    is null in the rows of files whose header lacks it. Cells of a header name that does
-    not normalise to a target name cannot be told apart from the data and stay null.
-    """
-    return d.scan(dataset)
+def report_missing_columns(d: Deliveries) -> None:
+    """Log a warning for each current file that lacks target columns, naming them."""
+    for r in conform_to_schema(d).filter(F.size("missing_columns") > 0).orderBy("file_id").toLocalIterator():
+        log.warning("file %d (%s) lacks columns: %s", r["file_id"], r["dataset"], ", ".join(r["missing_columns"]))
 
 
 # ---------------------------------------------------------------- query entry points
@@ -500,8 +532,13 @@ def prepare_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pipe(spark, data_dir).prepare_surveys()
 
 
+def published_folder(spark: SparkSession) -> str:
+    return f"{checkpoint_dir(spark)}/published"
+
+
 def enrich_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _pipe(spark, data_dir).enrich(match_nulls=True)
+    """Enrich the accidents, publish them with reports of each step, and return what is published."""
+    return run_enrichment(Deliveries.from_parquet(spark, data_dir), published_folder(spark))
 
 
 def enrich_accidents_sql_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,7 +562,10 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _pipe(spark, data_dir).ingest_audit()
+    """Count files and lines per folder, and log each file read or skipped."""
+    pipe = _pipe(spark, data_dir)
+    report_files(pipe.d)
+    return pipe.ingest_audit()
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -557,7 +597,10 @@ def standardize_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skip_bad_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return skip_bad_files(Deliveries.from_parquet(spark, data_dir))
+    """Which files are read, with a warning for each one skipped."""
+    d = Deliveries.from_parquet(spark, data_dir)
+    report_files(d)
+    return skip_bad_files(d)
 
 
 def drop_unnamed_columns_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -573,7 +616,10 @@ def normalize_column_names_query(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def conform_to_schema_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform_to_schema(Deliveries.from_parquet(spark, data_dir))
+    """Which target columns each file has, with a warning for each file that lacks some."""
+    d = Deliveries.from_parquet(spark, data_dir)
+    report_missing_columns(d)
+    return conform_to_schema(d)
 
 
 def header_layout_groups_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -588,53 +634,38 @@ def union_by_name_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name(Deliveries.from_parquet(spark, data_dir))
 
 
-def _published(spark: SparkSession, folder: str | None) -> str:
-    return folder or f"{checkpoint_dir(spark)}/published"
-
-
 def csv_sink(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Publish the prepared surveys as a ';'-separated CSV run; return its data lines."""
-    df = _pipe(spark, data_dir).prepare_surveys()
-    path = publish_csv(df, _published(spark, folder), "prepared_surveys")
-    return csv_data_lines(spark, path, df.columns)
+    """Publish the prepared surveys as ';'-separated CSV; return its data lines."""
+    folder = folder or published_folder(spark)
+    surveys = _pipe(spark, data_dir).prepare_surveys()
+    publish_csv(surveys, folder, "prepared_surveys")
+    text = ", ".join(f"{c} string" for c in surveys.columns)
+    return csv_records(read_published(spark, folder, "prepared_surveys", text))
 
 
 def publish_enriched_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Publish the enriched accidents as a CSV run and read it back with the declared types."""
-    df = _pipe(spark, data_dir).enrich()
-    path = publish_csv(df, _published(spark, folder), "enriched_accidents")
-    return read_csv_run(spark, path, df.schema)
-
-
-def run_enrichment(
-    spark: SparkSession, data_dir: str | None, out_folder: str, match_nulls: bool = True, deliveries: Deliveries | None = None
-) -> str:
-    """The whole job: read both folders, report files and cleaning, enrich, publish as CSV.
-
-    Logs one line per file read or skipped, a warning per missing target column, the
-    cleaning counts and the join's match rate. Returns the published run's path. The
-    per-file reports collect the file catalog, which has one row per delivered file.
-    The input is the delivery tables in `data_dir`, or `deliveries` (for example read from
-    CSV folders with ``tabulo.sources.csv_folder.deliveries_from_csv_folders``).
-    """
-    d = deliveries if deliveries is not None else Deliveries.from_parquet(spark, data_dir)
-    pipe = RoadPipeline(d)
-    for r in skip_bad_files(d).orderBy("dataset", "file_name").toLocalIterator():
-        if r["kept"]:
-            log.info("read %s (%s): %d lines", r["file_name"], r["dataset"], r["lines"])
-        else:
-            log.warning("skipped %s (%s): %d of %d lines too long", r["file_name"], r["dataset"], r["overflow_lines"], r["lines"])
-    for r in conform_to_schema(d).filter(F.size("missing_columns") > 0).toLocalIterator():
-        log.warning("file %d (%s) lacks columns: %s", r["file_id"], r["dataset"], ", ".join(r["missing_columns"]))
-    for r in pipe.cleaning_audit().collect():
-        log.info(
-            "%s: %d rows in, %d blank removed, %d repeated removed, %d left",
-            r["dataset"], r["rows_in"], r["blank_removed"], r["duplicates_removed"], r["rows_out"],
-        )
-    path = publish_csv(pipe.enrich(match_nulls), out_folder, "enriched_accidents")
-    m = pipe.join_match_rate().first()
-    log.info(
-        "left join done: %d accident rows, %d output rows, match rate %s%%, coverage %s%%",
-        m["left_rows"], m["output_rows"], m["match_rate_pct"], m["left_coverage_pct"],
-    )
-    return path
+    """Publish the enriched accidents as CSV and read them back with the declared types."""
+    folder = folder or published_folder(spark)
+    enriched = _pipe(spark, data_dir).enrich()
+    publish_csv(enriched, folder, "enriched_accidents")
+    return read_published(spark, folder, "enriched_accidents", enriched.schema)
+
+
+def run_enrichment(deliveries: Deliveries, out_folder: str, match_nulls: bool = True) -> DataFrame:
+    """The whole job: report the files of both folders, clean and join them, publish the result as CSV,
+    report what each step did, and return what is published.
+
+    Rows are counted while they are written, so the reports cost no further pass over the data."""
+    report_files(deliveries)
+    report_missing_columns(deliveries)
+    pipe = RoadPipeline(deliveries, watch=True)
+    matched = Observation("matched")
+    enriched = pipe.enrich(match_nulls)
+    counted = enriched.observe(matched, F.count("*").alias("rows"), F.count("data").alias("dated"))
+    publish_csv(counted, out_folder, "enriched_accidents")
+    for ds in DATASETS:
+        rows = [pipe.watched[ds, step].get["rows"] for step in ("read", "filled", "distinct")]
+        log.info("%s: %d rows in, %d blank removed, %d repeated removed, %d left", ds, rows[0], rows[0] - rows[1], rows[1] - rows[2], rows[2])
+    rows, dated = matched.get["rows"], matched.get["dated"]
+    log.info("left join done: %d output rows, match rate %s%%", rows, 100 * dated / rows if rows else None)
+    return read_published(deliveries.source_files.sparkSession, out_folder, "enriched_accidents", enriched.schema)

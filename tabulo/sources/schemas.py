@@ -87,8 +87,3 @@ SURVEY_KEYS = ("latitude", "longitude", "data")
 def target_columns(dataset: str) -> tuple[str, ...]:
     """Columns a file of `dataset` is read into (without the lineage column)."""
     return ACCIDENT_COLUMNS if dataset == ACCIDENTS else SURVEY_COLUMNS
-
-
-def target_schema(dataset: str) -> tuple[str, ...]:
-    """The conformed schema of `dataset`, lineage included where it is kept."""
-    return ACCIDENT_COLUMNS if dataset == ACCIDENTS else SURVEY_SCHEMA

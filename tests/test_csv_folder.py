@@ -4,6 +4,8 @@ import datetime as dt
 import tempfile
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tabulo.sources import csv_folder
 from tabulo.plans.road import RoadPipeline
 from tabulo.sources.csv_folder import deliveries_from_csv_folders
@@ -57,10 +59,19 @@ def test_golden_folders(spark):
 
 
 def test_odd_file_names_and_any_surplus_field(spark, tmp_path):
-    lines = {"with space.csv": "7;SP", "cópia (1).csv": "8;RJ", "a+b.csv": "9;MG", "long.csv": "7;SP;;x"}
-    for name, line in lines.items():
+    far = "7;SP" + ";" * 100 + "x"
+    # One field too many counts even if it is empty; a line break or separator in quotes is none.
+    lines = {
+        "with space.csv": ("7;SP", "SP", None), "cópia (1).csv": ("8;RJ", "RJ", None), "a+b.csv": ("9", None, None), "far.csv": (far, "SP", ";" * 99 + "x"),
+        "empty field.csv": ("7;SP;", "SP", ""), "break.csv": ('7;"S\n;""P"', 'S\n;"P', None), "long break.csv": ('7;"S\n;P";"a;"', "S\n;P", '"a;"'),
+    }
+    for name, (line, *_) in lines.items():
         (tmp_path / name).write_text(f"id;uf\n{line}\n", encoding="latin-1")
+    (tmp_path / "nothing.csv").write_text("")
     files, rows = csv_folder.read_csv_folder(spark, str(tmp_path), "acidentes")
     names = {r.file_id: r.file_name for r in files.collect()}
-    found = {names[r.file_id]: (r.id, r.uf, r.overflow) for r in rows.collect()}
-    assert found == {n: (*x.split(";")[:2], "x" if n == "long.csv" else None) for n, x in lines.items()}
+    found = {names[r.file_id]: (r.uf, r.overflow) for r in rows.collect()}
+    assert found == {name: (uf, surplus) for name, (_, uf, surplus) in lines.items()}
+    counts = rows.groupBy("file_id").agg(F.count("overflow").alias("n")).collect()
+    assert {names[r.file_id]: r.n for r in counts} == {name: int(surplus is not None) for name, (*_, surplus) in lines.items()}
+    assert "nothing.csv" in names.values()

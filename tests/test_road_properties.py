@@ -1,15 +1,17 @@
 """Road jobs on hand-built deliveries and their laws on the test tables."""
 
 import datetime as dt
+import logging
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tabulo.operators import enrich
 from tabulo.operators.enrich import geo_date_left_join
-from tabulo.operators.sink import csv_data_lines, plain_double, publish_csv, read_csv_run
-from tabulo.plans.road import RoadPipeline
+from tabulo.operators.sink import csv_records, latest_run, plain_double, publish_csv, read_published
+from tabulo.plans.road import RoadPipeline, run_enrichment
 from tabulo.sources.deliveries import Deliveries
 from tabulo.sources.schemas import ACCIDENT_COLUMNS, SURVEY_COLUMNS
 
@@ -130,18 +132,41 @@ def test_plain_double(spark, value, text):
 
 
 def test_csv_publish_round_trip_and_lines(spark):
-    # Made-up rows for the test: padding, separators, quotes, nulls and tiny doubles.
-    rows = [(" a ", 'x"y;z', None, 1e-5, dt.date(2022, 6, 3)), ("b", "", "c", -23.55052, None)]
+    # Made-up rows for the test: padding, separators, quotes, line breaks, nulls and tiny doubles.
+    rows = [(" a ", 'x"y;z', None, 1e-5, dt.date(2022, 6, 3)), ("b", "", "c\nd", -23.55052, None), ("#", "e\rf", "'", 1.0, None)]
     df = spark.createDataFrame(rows, "a string, b string, c string, d double, e date")
     folder = tempfile.mkdtemp(prefix="tabulo-test-")
-    first = publish_csv(df, folder, "t")
-    second = publish_csv(df, folder, "t")
-    assert first != second
-    lines = sorted(r["line"] for r in csv_data_lines(spark, second, df.columns).collect())
-    assert lines == sorted([' a ;"x""y;z";;0.00001;2022-06-03', "b;;c;-23.55052;"])
-    back = read_csv_run(spark, second, df.schema).collect()
-    want = [(" a ", 'x"y;z', None, 1e-5, dt.date(2022, 6, 3)), ("b", None, "c", -23.55052, None)]
+    publish_csv(df.unionByName(df), folder, "t")
+    publish_csv(df.coalesce(1), folder, "t")
+    lines = [r["line"] for r in csv_records(read_published(spark, folder, "t", "a string, b string, c string, d string, e string")).collect()]
+    assert sorted(lines) == sorted([' a ;"x""y;z";;0.00001;2022-06-03', 'b;;"c\nd";-23.55052;', "#;\"e\rf\";';1.0;"])
+    written = "".join(p.read_bytes().decode() for p in Path(latest_run(spark, folder, "t").removeprefix("file:")).glob("part-*"))
+    assert written == "a;b;c;d;e\n" + "".join(f"{line}\n" for line in lines)
+    back = read_published(spark, folder, "t", df.schema).collect()
+    want = [rows[0], ("b", None, "c\nd", -23.55052, None), rows[2]]
     assert sorted(map(tuple, back), key=str) == sorted(want, key=str)
+    with pytest.raises(FileNotFoundError):
+        latest_run(spark, folder, "other")
+
+
+def test_whole_job_publishes_and_reports(spark, tmp_path, caplog):
+    d = golden(spark)
+    late = T0 + dt.timedelta(days=1)
+    rejected = spark.createDataFrame([(5, "acidentes", "long.csv", "UTF-8", b"id", late)], FILES)
+    long_line = spark.createDataFrame([accident_row(5, id="9", overflow="")], d.accident_rows.schema)
+    whole = Deliveries(d.source_files.unionByName(rejected), d.accident_rows.unionByName(long_line), d.survey_rows)
+    with caplog.at_level(logging.INFO):
+        published = run_enrichment(whole, str(tmp_path))
+    assert sorted(map(str, published.collect())) == sorted(map(str, RoadPipeline(d).enrich().collect()))
+    for line in (
+        "read a.csv (acidentes): 5 lines", "skipped long.csv (acidentes): 1 of 1 lines too long", "file 1 (acidentes) lacks columns: dia_semana, ",
+        "acidentes: 7 rows in, 1 blank removed, 2 repeated removed, 4 left", "levantamentos: 4 rows in, 0 blank removed, 0 repeated removed, 4 left",
+        "5 output rows, match rate 40.0%",
+    ):
+        assert line in caplog.text
+    # A smaller table replaces the first one.
+    few = Deliveries(d.source_files.filter("file_id in (2, 3)"), d.accident_rows, d.survey_rows)
+    assert {r["id"] for r in run_enrichment(few, str(tmp_path)).collect()} == {2, 4}
 
 
 def test_hot_null_key_group_is_split_across_tasks(spark):

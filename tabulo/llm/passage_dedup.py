@@ -6,16 +6,15 @@ a smaller id. Indexing a whole corpus at once is out of reach, so the work is di
 1. Every window of ``LENGTH`` bytes is named after the smallest hash of the short strings in it.
    Equal windows have equal names, and neighbouring windows mostly share theirs. Names found in
    several documents are marked in a filter of fixed size.
-2. Stretches of windows with a marked name are sent to the bucket of that name, so equal windows
-   always meet. Names found in more than COMMON documents are left out, as their buckets would grow
-   with the corpus.
+2. Stretches of windows with a marked name are looked at task by task. Where a task meets a stretch
+   again in a later document, all of it is repeated there. Only its first document's stretch is
+   sent on, to the bucket of that name, so equal windows always meet. However many documents hold
+   a passage, a bucket gets it once from each batch of rows at most.
 3. Each bucket indexes its different stretches: a Burrows-Wheeler transform kept as runs, with
    the smallest document of every class of equal windows sampled where the class begins.
    Stretches stream through the index backwards, which gives the matching row for each of their
    windows and so the first document that holds it.
-4. Windows with a common name are grouped one by one by a 128-bit hash, which gives the first
-   document of each, and joined to it again.
-5. The windows that an earlier document holds are marked in their documents.
+4. The windows that an earlier document holds are marked in their documents.
 
 A fuller filter sends more stretches to the buckets but changes no result.
 
@@ -33,7 +32,6 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -46,8 +44,8 @@ LENGTH = 50
 HASHED = 16
 # 32 MB: what is sent to every executor, whatever the corpus.
 FILTER_BITS = 2**28
-# Windows whose name more documents hold are grouped one by one.
-COMMON = 1000
+# Bytes of stretches that a bucket indexes, before repeats are left out.
+BUCKET_BYTES = 4_000_000
 # Bytes handled at a time; longer texts are taken in slices.
 SLICE = 500_000
 NO_ID = -(2**63)
@@ -217,9 +215,8 @@ def _mapped(docs: DataFrame, function: Callable, schema: str) -> DataFrame:
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInArrow(function, schema)
 
 
-def _repeated_names(docs: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """A filter of the names found in several documents, as packed bits, and the names found in
-    more than COMMON, in order."""
+def _repeated_names(docs: DataFrame, buckets: int) -> tuple[np.ndarray, int]:
+    """A filter of the names found in several documents, as packed bits, and how often documents have them."""
     width = -(-FILTER_BITS // buckets // 8) * 8
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,113 +247,102 @@ def _repeated_names(docs: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarr
         bucket = table.column("bucket")[0].as_py()
         bits = np.zeros(width, dtype=bool)
         bits[(names[counts > 1] % np.uint64(FILTER_BITS)).astype(np.int64) - bucket * width] = True
-        return pa.table({"bucket": [bucket], "bits": [_pack(np.packbits(bits))], "common": [names[counts > COMMON].tobytes()]})
+        return pa.table({"bucket": [bucket], "bits": [_pack(np.packbits(bits))], "repeats": [int(counts[counts > 1].sum())]})
 
     parts = _mapped(docs, collect, "bucket bigint, names binary, counts binary").groupBy("bucket")
-    found = {r["bucket"]: r for r in parts.applyInArrow(repeated, "bucket bigint, bits binary, common binary").collect()}
+    found = {r["bucket"]: r for r in parts.applyInArrow(repeated, "bucket bigint, bits binary, repeats bigint").collect()}
     empty = bytes(width // 8)
     bits = b"".join(zstandard.decompress(found[b]["bits"]) if b in found else empty for b in range(buckets))
-    return np.frombuffer(bits, np.uint8), np.sort(np.frombuffer(b"".join(r["common"] for r in found.values()), np.uint64))
+    return np.frombuffer(bits, np.uint8), sum(r["repeats"] for r in found.values())
+
+
+SPAN = "doc_id bigint, first bigint, last bigint"
 
 
 def _bucket_stretches(docs: DataFrame, marked: Broadcast, buckets: int) -> DataFrame:
-    """Stretches with a name that several documents hold, but not more than COMMON, by bucket."""
+    """Stretches with a name that several documents hold. Rows with a ``bucket`` have each different
+    stretch of a batch as its first document has it; the others have ``places`` where it is repeated."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            held = []
+            held, numbers = [], {}
             for name, row, offset, first, last, joined in stretches(_texts(batch)):
                 place = (name % np.uint64(FILTER_BITS)).astype(np.int64)
-                bits, common = marked.value
-                chosen = bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1
-                chosen = np.flatnonzero(chosen.astype(bool) & ~np.isin(name, common))
-                parts = [joined[a:b] for a, b in zip(first[chosen].tolist(), last[chosen].tolist())]
-                held.append(((name[chosen] >> np.uint64(32)).astype(np.int64) % buckets, ids[row[chosen]], offset[chosen], parts))
-            if not held:
+                chosen = np.flatnonzero(marked.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1)
+                parts = (joined[a:b] for a, b in zip(first[chosen].tolist(), last[chosen].tolist()))
+                which = np.fromiter((numbers.setdefault(p, len(numbers)) for p in parts), np.int64, len(chosen))
+                held.append((which, (name[chosen] >> np.uint64(32)).astype(np.int64) % buckets, ids[row[chosen]], offset[chosen]))
+            if not numbers:
                 continue
-            bucket, doc, offset = (np.concatenate([h[i] for h in held]) for i in range(3))
-            parts = np.array([None, *(p for h in held for p in h[3])], dtype=object)[1:]
+            which, bucket, doc, offset = (np.concatenate([h[i] for h in held]) for i in range(4))
+            different = np.array([None, *numbers], dtype=object)[1:]
+            sizes = np.fromiter(map(len, numbers), np.int64, len(numbers))
+            del held, numbers
+            owner = np.full(len(different), np.iinfo(np.int64).max)
+            np.minimum.at(owner, which, doc)
+            again = doc > owner[which]
+            rows = [(None, 0, _pack(doc[again], offset[again], offset[again] + sizes[which[again]]), b"")]
+            which, bucket, doc, offset = (c[~again] for c in (which, bucket, doc, offset))
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = []
-            for b in np.flatnonzero(np.diff(cuts)):
+            for b in np.flatnonzero(np.diff(cuts)).tolist():
                 own = order[cuts[b] : cuts[b + 1]]
-                sizes = np.array([len(p) for p in parts[own]], dtype=np.int64)
-                rows.append((b, len(own), _pack(doc[own], offset[own], sizes), zstandard.compress(b"".join(parts[own]), 1)))
-            columns = [pa.array(c) for c in zip(*rows)] if rows else [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "n", "places", "bytes"])
+                rows.append((b, len(own), _pack(doc[own], offset[own], sizes[which[own]]), zstandard.compress(b"".join(different[which[own]]), 1)))
+            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["bucket", "n", "places", "bytes"])
 
     return _mapped(docs, send, "bucket bigint, n bigint, places binary, bytes binary")
 
 
+def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unpack the places of repeated stretches."""
+    for batch in batches:
+        for places in batch.column("places"):
+            columns = np.frombuffer(zstandard.decompress(places.as_py()), np.int64).reshape(3, -1)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "first", "last"])
+
+
 def _search(table: pa.Table) -> pa.Table:
     """The spans of a bucket's stretches that an earlier document holds."""
-    docs_, offsets, texts = [], [], []
-    for row in table.to_pylist():
-        doc, offset, sizes = np.frombuffer(zstandard.decompress(row["places"]), np.int64).reshape(3, -1)
-        joined, ends = zstandard.decompress(row["bytes"]), np.cumsum(sizes)
+    docs_, offsets, numbers, which = [], [], {}, []
+    for places, joined in zip(table.column("places"), table.column("bytes")):
+        doc, offset, sizes = np.frombuffer(zstandard.decompress(places.as_py()), np.int64).reshape(3, -1)
+        joined, ends = zstandard.decompress(joined.as_py()), np.cumsum(sizes)
         docs_.append(doc)
         offsets.append(offset)
-        texts += [joined[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist())]
-    doc, offset = np.concatenate(docs_), np.concatenate(offsets)
-    which, different = pd.factorize(np.array([None, *texts], dtype=object)[1:])
+        which += [numbers.setdefault(joined[a:b], len(numbers)) for a, b in zip((ends - sizes).tolist(), ends.tolist())]
+    doc, offset, which, different = np.concatenate(docs_), np.concatenate(offsets), np.array(which), list(numbers)
     owner = np.full(len(different), np.iinfo(np.int64).max)
     np.minimum.at(owner, which, doc)
-    different = list(different)
     first_owner = RunIndex(different, owner).first_owners(different)
     windows = np.array([len(t) - LENGTH + 1 for t in different])
     base = np.cumsum(windows) - windows
-    found = []
-    # Some stretches at a time, as many documents may hold the same.
-    groups = np.flatnonzero(np.diff(np.cumsum(windows[which]) // SLICE, prepend=-1))
-    for start, stop in zip(groups, [*groups[1:], len(which)]):
-        # Every window of every stretch, next to the first document that holds it.
-        count = windows[which[start:stop]]
-        row = np.repeat(np.arange(start, stop), count)
-        inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        repeated = np.flatnonzero(first_owner[base[which[row]] + inside] < doc[row])
-        row, at = row[repeated], inside[repeated]
-        new = np.flatnonzero(np.concatenate([[True], (np.diff(row) > 0) | (np.diff(at) > 1)])[: len(row)])
-        last = np.concatenate([new[1:], [len(row)]])[: len(new)] - 1
-        found.append((doc[row[new]], offset[row[new]] + at[new], offset[row[new]] + at[last] + LENGTH))
+    # All of a stretch is repeated but in its first document.
+    again = doc > owner[which]
+    found = [(doc[again], offset[again], offset[again] + windows[which[again]] + LENGTH - 1)]
+    doc, offset, which = (c[~again] for c in (doc, offset, which))
+    count = windows[which]
+    row = np.repeat(np.arange(len(which)), count)
+    inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    repeated = np.flatnonzero(first_owner[base[which[row]] + inside] < doc[row])
+    row, at = row[repeated], inside[repeated]
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(row) > 0) | (np.diff(at) > 1)])[: len(row)])
+    last = np.concatenate([new[1:], [len(row)]])[: len(new)] - 1
+    found.append((doc[row[new]], offset[row[new]] + at[new], offset[row[new]] + at[last] + LENGTH))
     return pa.table([np.concatenate(c) for c in zip(*found)], ["doc_id", "first", "last"])
 
 
-def _common_windows(docs: DataFrame, marked: Broadcast) -> DataFrame:
-    """Every window with a common name: ``high`` and ``low`` (its hash), ``doc_id`` and ``first``."""
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            for name, row, offset, first, last, joined in stretches(_texts(batch)):
-                chosen = np.flatnonzero(np.isin(name, marked.value[1]))
-                count = last[chosen] - first[chosen] - LENGTH + 1
-                inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                source = np.repeat(chosen, count)
-                digests = b"".join(xxhash.xxh3_128_digest(joined[a : a + LENGTH]) for a in (first[source] + inside).tolist())
-                high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-                columns = [high, low, ids[row[source]], offset[source] + inside]
-                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["high", "low", "doc_id", "first"])
-
-    return _mapped(docs, windows, "high bigint, low bigint, doc_id bigint, first bigint")
-
-
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Bytes that an earlier document holds: ``doc_id`` (NO_ID for null), ``first``, ``last``
     (exclusive). Spans of a document may overlap."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits, common = _repeated_names(docs, partitions)
-    marked = docs.sparkSession.sparkContext.broadcast((bits, common))
-    spans = _bucket_stretches(docs, marked, 8 * partitions).groupBy("bucket").applyInArrow(_search, "doc_id bigint, first bigint, last bigint")
-    if not len(common):
-        return spans
-    windows = checkpointed(_common_windows(docs, marked))
-    # Stored first: the join then shuffles both sides itself, and adaptive execution can split the
-    # places of a window that very many documents hold.
-    owners = checkpointed(windows.groupBy("high", "low").agg(F.min("doc_id").alias("owner")))
-    later = windows.join(owners, ["high", "low"]).filter("doc_id > owner")
-    return spans.union(later.selectExpr("doc_id", "first", f"first + {LENGTH}"))
+    bits, repeats = _repeated_names(docs, partitions)
+    marked = docs.sparkSession.sparkContext.broadcast(bits)
+    sent = checkpointed(_bucket_stretches(docs, marked, LENGTH * repeats // BUCKET_BYTES + 1))
+    marked.unpersist()
+    again = sent.filter("bucket is null").mapInArrow(_spans, SPAN)
+    return again.union(sent.filter("bucket is not null").groupBy("bucket").applyInArrow(_search, SPAN))
 
 
 def _kept(text: bytes, spans: list[dict]) -> tuple[bytes, int]:

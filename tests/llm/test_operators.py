@@ -170,9 +170,9 @@ def test_large_shards_lose_no_link(spark, monkeypatch):
     assert [found.get(i, i) for i in range(len(prints))] == label.tolist()
 
 
-@pytest.mark.parametrize("common", [2, 1000])
-def test_repeated_passages(docs, nothing, monkeypatch, common):
-    monkeypatch.setattr(passage_dedup, "COMMON", common)
+@pytest.mark.parametrize("bucket_bytes", [100, 10**6])
+def test_repeated_passages(docs, nothing, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(passage_dedup, "BUCKET_BYTES", bucket_bytes)
     seen, found = set(), by_id(passage_dedup.passage_report(docs))
     for i, text in enumerate(TEXTS):
         data = (text or "").encode()
@@ -189,16 +189,16 @@ def test_repeated_passages(docs, nothing, monkeypatch, common):
     assert passage_dedup.passage_report(nothing).count() == 0
 
 
-def test_common_passage_fills_no_bucket(spark, monkeypatch):
-    monkeypatch.setattr(passage_dedup, "COMMON", 50)
+def test_common_passage_fills_no_bucket(spark):
     rng = np.random.default_rng(6)
     # Made up for the test: one passage in every document, between letters that differ.
     around = ["".join(rng.choice(list("abcdefghij"), 120)) for _ in range(600)]
     rows = [(i, a[:60] + prose(5, 30) + a[60:]) for i, a in enumerate(around)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
-    marked = spark.sparkContext.broadcast(passage_dedup._repeated_names(docs, 8))
+    marked = spark.sparkContext.broadcast(passage_dedup._repeated_names(docs, 8)[0])
     sizes = passage_dedup._bucket_stretches(docs, marked, 64).groupBy("bucket").agg(F.sum("n").alias("n")).collect()
-    assert all(r.n <= 50 for r in sizes)
+    # Each of the three batches sends its stretches of the passage once.
+    assert sum(r.n for r in sizes) < 3 * len(prose(5, 30))
     found = by_id(passage_dedup.passage_report(docs))
     assert found[0].n_removed == 0 and all(found[i].n_removed >= len(prose(5, 30)) for i in range(1, 600))
 

@@ -8,8 +8,8 @@ a smaller id. Indexing a whole corpus at once is out of reach, so the work is di
    several documents are marked in a filter of fixed size.
 2. Stretches of windows with a marked name are looked at task by task. Where a task meets a stretch
    again in a later document, all of it is repeated there. Only its first document's stretch is
-   sent on, to the bucket of that name, so equal windows always meet. However many documents hold
-   a passage, a bucket gets it once from each batch of rows at most.
+   sent on, to the bucket of that name, so equal windows always meet. A bucket gets a passage once
+   from each batch of rows at most, and besides the stretches that reach beyond it.
 3. Each bucket indexes its different stretches: a Burrows-Wheeler transform kept as runs, with
    the smallest document of every class of equal windows sampled where the class begins.
    Stretches stream through the index backwards, which gives the matching row for each of their
@@ -256,12 +256,10 @@ def _repeated_names(docs: DataFrame, buckets: int) -> tuple[np.ndarray, int]:
     return np.frombuffer(bits, np.uint8), sum(r["repeats"] for r in found.values())
 
 
-SPAN = "doc_id bigint, first bigint, last bigint"
-
-
 def _bucket_stretches(docs: DataFrame, marked: Broadcast, buckets: int) -> DataFrame:
-    """Stretches with a name that several documents hold. Rows with a ``bucket`` have each different
-    stretch of a batch as its first document has it; the others have ``places`` where it is repeated."""
+    """Stretches with a name that several documents hold, by ``bucket``: each different stretch of a batch as
+    its first document has it. Rows without ``bytes`` are the ``places`` of those that are repeated there; any
+    bucket may pass them on."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -282,7 +280,7 @@ def _bucket_stretches(docs: DataFrame, marked: Broadcast, buckets: int) -> DataF
             owner = np.full(len(different), np.iinfo(np.int64).max)
             np.minimum.at(owner, which, doc)
             again = doc > owner[which]
-            rows = [(None, 0, _pack(doc[again], offset[again], offset[again] + sizes[which[again]]), b"")]
+            rows = [(int(doc[0]) % buckets, 0, _pack(doc[again], offset[again], sizes[which[again]]), b"")]
             which, bucket, doc, offset = (c[~again] for c in (which, bucket, doc, offset))
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -295,24 +293,9 @@ def _bucket_stretches(docs: DataFrame, marked: Broadcast, buckets: int) -> DataF
     return _mapped(docs, send, "bucket bigint, n bigint, places binary, bytes binary")
 
 
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unpack the places of repeated stretches."""
-    for batch in batches:
-        for places in batch.column("places"):
-            columns = np.frombuffer(zstandard.decompress(places.as_py()), np.int64).reshape(3, -1)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "first", "last"])
-
-
-def _search(table: pa.Table) -> pa.Table:
-    """The spans of a bucket's stretches that an earlier document holds."""
-    docs_, offsets, numbers, which = [], [], {}, []
-    for places, joined in zip(table.column("places"), table.column("bytes")):
-        doc, offset, sizes = np.frombuffer(zstandard.decompress(places.as_py()), np.int64).reshape(3, -1)
-        joined, ends = zstandard.decompress(joined.as_py()), np.cumsum(sizes)
-        docs_.append(doc)
-        offsets.append(offset)
-        which += [numbers.setdefault(joined[a:b], len(numbers)) for a, b in zip((ends - sizes).tolist(), ends.tolist())]
-    doc, offset, which, different = np.concatenate(docs_), np.concatenate(offsets), np.array(which), list(numbers)
+def _repeated_in_index(doc: np.ndarray, offset: np.ndarray, which: np.ndarray, different: list[bytes]) -> list[tuple]:
+    """Documents, first and last bytes of what an earlier document holds, for stretches at `offset` in `doc`,
+    given by their number in `different`."""
     owner = np.full(len(different), np.iinfo(np.int64).max)
     np.minimum.at(owner, which, doc)
     first_owner = RunIndex(different, owner).first_owners(different)
@@ -330,6 +313,23 @@ def _search(table: pa.Table) -> pa.Table:
     new = np.flatnonzero(np.concatenate([[True], (np.diff(row) > 0) | (np.diff(at) > 1)])[: len(row)])
     last = np.concatenate([new[1:], [len(row)]])[: len(new)] - 1
     found.append((doc[row[new]], offset[row[new]] + at[new], offset[row[new]] + at[last] + LENGTH))
+    return found
+
+
+def _search(table: pa.Table) -> pa.Table:
+    """The spans of a bucket's stretches that an earlier document holds."""
+    docs_, offsets, numbers, which, found = [], [], {}, [], []
+    for places, joined in zip(table.column("places"), table.column("bytes")):
+        doc, offset, sizes = np.frombuffer(zstandard.decompress(places.as_py()), np.int64).reshape(3, -1)
+        if not joined.as_py():
+            found.append((doc, offset, offset + sizes))
+            continue
+        joined, ends = zstandard.decompress(joined.as_py()), np.cumsum(sizes)
+        docs_.append(doc)
+        offsets.append(offset)
+        which += [numbers.setdefault(joined[a:b], len(numbers)) for a, b in zip((ends - sizes).tolist(), ends.tolist())]
+    if numbers:
+        found += _repeated_in_index(np.concatenate(docs_), np.concatenate(offsets), np.array(which), list(numbers))
     return pa.table([np.concatenate(c) for c in zip(*found)], ["doc_id", "first", "last"])
 
 
@@ -339,10 +339,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits, repeats = _repeated_names(docs, partitions)
     marked = docs.sparkSession.sparkContext.broadcast(bits)
-    sent = checkpointed(_bucket_stretches(docs, marked, LENGTH * repeats // BUCKET_BYTES + 1))
-    marked.unpersist()
-    again = sent.filter("bucket is null").mapInArrow(_spans, SPAN)
-    return again.union(sent.filter("bucket is not null").groupBy("bucket").applyInArrow(_search, SPAN))
+    sent = _bucket_stretches(docs, marked, LENGTH * repeats // BUCKET_BYTES + 1)
+    return sent.groupBy("bucket").applyInArrow(_search, "doc_id bigint, first bigint, last bigint")
 
 
 def _kept(text: bytes, spans: list[dict]) -> tuple[bytes, int]:

@@ -189,7 +189,7 @@ def test_repeated_passages(docs, nothing, monkeypatch, bucket_bytes):
     assert passage_dedup.passage_report(nothing).count() == 0
 
 
-def test_common_passage_fills_no_bucket(spark):
+def test_common_passage_is_sent_once(spark):
     rng = np.random.default_rng(6)
     # Made up for the test: one passage in every document, between letters that differ.
     around = ["".join(rng.choice(list("abcdefghij"), 120)) for _ in range(600)]
@@ -197,8 +197,8 @@ def test_common_passage_fills_no_bucket(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
     marked = spark.sparkContext.broadcast(passage_dedup._repeated_names(docs, 8)[0])
     sizes = passage_dedup._bucket_stretches(docs, marked, 64).groupBy("bucket").agg(F.sum("n").alias("n")).collect()
-    # Each of the three batches sends its stretches of the passage once.
-    assert sum(r.n for r in sizes) < 3 * len(prose(5, 30))
+    # Beside the stretches that reach beyond the passage, each of the three batches sends it once.
+    assert sum(r.n for r in sizes) < 4 * 600
     found = by_id(passage_dedup.passage_report(docs))
     assert found[0].n_removed == 0 and all(found[i].n_removed >= len(prose(5, 30)) for i in range(1, 600))
 

@@ -82,6 +82,11 @@ def new_run_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def published_folder(spark: SparkSession) -> str:
+    """Where jobs publish that are given no folder."""
+    return f"{checkpoint_dir(spark)}/published"
+
+
 def publish_csv(df: DataFrame, folder: str, name: str, sep: str = ";") -> str:
     """Write `df` as a new CSV run under ``<folder>/<name>/`` and return the run's path."""
     path = new_run_path(folder, name)

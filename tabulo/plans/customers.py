@@ -9,6 +9,7 @@ literals, so no plan sorts the export or gathers a column in one task.
 
 from __future__ import annotations
 
+import logging
 from decimal import ROUND_FLOOR, ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
@@ -27,6 +28,7 @@ from tabulo.operators.quantiles import (
     exact_quantiles_by_column,
     most_frequent_by_column,
 )
+from tabulo.operators.sink import publish_csv, published_folder, stored
 from tabulo.sources.customers import (
     CUSTOMER_COLUMNS,
     CUSTOMER_ID,
@@ -37,6 +39,8 @@ from tabulo.sources.customers import (
 )
 from tabulo.session import prepare_session
 
+log = logging.getLogger(__name__)
+
 # Documented labels: folded spelling (trimmed, lower case, no accents) -> label.
 YES_NO = {"sim": "Sim", "nao": "Não"}
 LABELS = {
@@ -381,9 +385,10 @@ class CustomerAnalytics:
         keep = [c for c in p.columns] + ["cluster"]
         return labelled.select(*keep).unionByName(rest.select(*keep))
 
-    def cluster_profile(self) -> DataFrame:
-        c = self.clustered().filter(F.col("cluster").isNotNull())
-        return c.groupBy("cluster").agg(
+    def cluster_profile(self, clustered: DataFrame | None = None) -> DataFrame:
+        """Size and means of each cluster, of `clustered` rows if they are there already."""
+        c = self.clustered() if clustered is None else clustered
+        return c.filter(F.col("cluster").isNotNull()).groupBy("cluster").agg(
             F.count(F.lit(1)).cast("bigint").alias("clientes"),
             F.avg("idade").cast("double").alias("idade_media"),
             F.avg("renda_mensal").cast("double").alias("renda_media"),
@@ -541,7 +546,11 @@ def customer_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ca(spark, data_dir).prepare()
+    """Typed and validated customers, with a log line for each column that has invalid values."""
+    prepared = _ca(spark, data_dir).prepare()
+    for r in prepared.select(F.explode("broken_rules").alias("rule")).groupBy("rule").count().orderBy("rule").collect():
+        log.warning("%s: %d rows break its rule", r["rule"], r["count"])
+    return prepared
 
 
 def customer_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -584,16 +593,42 @@ def kmeans_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ca(spark, data_dir).cluster_profile()
 
 
+def publish_results(results: dict[str, DataFrame]) -> None:
+    """Publish the tables of an analysis as CSV, each under its name."""
+    for name, table in results.items():
+        publish_csv(table, published_folder(table.sparkSession), name)
+        log.info("published %s", name)
+
+
 def customer_segmentation_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ca(spark, data_dir).clustered(with_segments=True).select(CUSTOMER_ID, "faixa_etaria", "segmento_financeiro", "cluster")
+    """Each customer's segments. Publishes the profiles of all segments."""
+    ca = _ca(spark, data_dir)
+    segmented = stored(ca.clustered(with_segments=True), "segmented_customers")
+    publish_results({
+        "age_band_profile": ca.age_band_profile(), "financial_segments": ca.financial_segments(),
+        "kmeans_cluster_profile": ca.cluster_profile(segmented), "account_type_profile": ca.account_type_profile(),
+    })
+    return segmented.select(CUSTOMER_ID, "faixa_etaria", "segmento_financeiro", "cluster")
 
 
 def customer_satisfaction_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ca(spark, data_dir).satisfaction_categories()
+    """Each customer as promoter, passive or detractor. Publishes what satisfaction depends on."""
+    ca = _ca(spark, data_dir)
+    publish_results({
+        "nps_by_group": ca.nps_by_group(), "satisfaction_drivers": ca.satisfaction_drivers(),
+        "satisfaction_by_segment": ca.satisfaction_by_segment(), "loyalty_impact": ca.loyalty_impact(),
+    })
+    return ca.satisfaction_categories()
 
 
 def digital_engagement_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ca(spark, data_dir).engagement()
+    """Each customer's app use. Publishes how it goes with age, account and transactions."""
+    ca = _ca(spark, data_dir)
+    publish_results({
+        "app_adoption": ca.app_adoption(), "app_transaction_correlation": ca.app_transaction_correlation(),
+        "transactions_by_app_use": ca.transactions_by_app_use(), "digital_migration_candidates": ca.migration_candidates(),
+    })
+    return ca.engagement()
 
 
 def nps_by_group(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,7 @@ from tabulo.operators.cleaning import (
 )
 from tabulo.operators.enrich import geo_date_left_join
 from tabulo.operators.joins import label_table
-from tabulo.operators.sink import csv_records, publish_csv, read_published
-from tabulo.session import checkpoint_dir
+from tabulo.operators.sink import csv_records, publish_csv, published_folder, read_published
 from tabulo.sources.deliveries import Deliveries
 from tabulo.sources.schemas import (
     ACCIDENT_COLUMNS,
@@ -532,10 +531,6 @@ def prepare_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pipe(spark, data_dir).prepare_surveys()
 
 
-def published_folder(spark: SparkSession) -> str:
-    return f"{checkpoint_dir(spark)}/published"
-
-
 def enrich_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the accidents, publish them with reports of each step, and return what is published."""
     return run_enrichment(Deliveries.from_parquet(spark, data_dir), published_folder(spark))

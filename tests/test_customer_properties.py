@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabulo.operators.quantiles import approx_quantiles, exact_median, exact_quantiles, most_frequent
+from tabulo.operators.sink import latest_run, published_folder, read_published
+from tabulo.plans import customers
 from tabulo.plans.customers import KMEANS_FEATURES, CustomerAnalytics
 
 
@@ -138,3 +140,13 @@ def test_nps_example(spark):
     df = spark.createDataFrame([(s,) for s in (10, 9, 8, 6, None)], "satisfacao_geral int")
     row = df.agg(*CA._nps_aggs()).first()
     assert (row["respondentes"], row["promotores"], row["detratores"], row["nps"]) == (4, 2, 1, 25.0)
+
+
+def test_analyses_publish_their_results(spark, sf_small):
+    customers.digital_engagement_analysis(spark, sf_small)
+    folder = published_folder(spark)
+    adoption = CustomerAnalytics.from_parquet(spark, sf_small).app_adoption()
+    published = read_published(spark, folder, "app_adoption", adoption.schema)
+    assert sorted(map(str, published.collect())) == sorted(map(str, adoption.collect()))
+    for name in ("app_transaction_correlation", "transactions_by_app_use", "digital_migration_candidates"):
+        assert latest_run(spark, folder, name)

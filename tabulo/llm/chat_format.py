@@ -52,11 +52,19 @@ class ChatTemplate:
         strings = (self.turn, self.text, self.end, *self.reserved)
         return re.compile("|".join(rf"(?<={re.escape(s[0])})\\*(?={re.escape(s[1:])})" for s in strings))
 
+    @cached_property
+    def _first(self) -> set[str]:
+        return {s[0] for s in (self.turn, self.text, self.end, *self.reserved)}
+
+    def _plain(self, text: str) -> bool:
+        """Whether a text can't hold any of the strings, which is quick to tell of most."""
+        return not any(c in text for c in self._first)
+
     def escape(self, text: str) -> str:
-        return self._control.sub(lambda m: m[0] + "\\", text)
+        return text if self._plain(text) else self._control.sub(lambda m: m[0] + "\\", text)
 
     def unescape(self, text: str) -> str:
-        return self._control.sub(lambda m: m[0][1:], text)
+        return text if self._plain(text) else self._control.sub(lambda m: m[0][1:], text)
 
     def render(self, role: str, text: str) -> tuple[str, int, int]:
         """A turn, and where its text begins and ends."""

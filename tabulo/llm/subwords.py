@@ -33,8 +33,9 @@ WORD = re.compile(
 OTHER_SPACE = re.compile(f"[{''.join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))}]")
 # Words whose letters stay letters of one word when composed and lower-cased.
 PLAIN = re.compile(f" ?[{LETTER.replace('À-ÖØ-öø-ɏ', 'À-ÖØ-öø-įı-ɏ')}]+")
+BETWEEN_WORDS = re.compile("(?<=[a-zA-Z]) (?=[a-zA-Z])")
 # Different pieces, and different words in them, that a Python worker remembers: about 200 bytes each.
-PIECE_MEMORY, WORD_MEMORY = 125_000, 250_000
+PIECE_MEMORY, WORD_MEMORY = 200_000, 60_000
 # Characters of text cut into pieces at a time.
 BATCH_CHARS = 500_000
 
@@ -65,22 +66,46 @@ def plain_symbols(tokenizer: Tokenizer) -> Callable[[str], str | None]:
     return symbols
 
 
+class Memory:
+    """The ids of about `size` texts at most. When it is full, those not asked for lately are forgotten."""
+
+    def __init__(self, size: int):
+        self.half = size // 2
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def age(self) -> None:
+        if len(self.recent) > self.half:
+            self.recent, self.older = {}, self.recent
+
+    def missing(self, texts: set[str]) -> list[str]:
+        """Those of `texts` that aren't remembered; the others are in ``recent`` until it ages."""
+        found = texts & self.older.keys()
+        self.recent.update((t, self.older.pop(t)) for t in found)
+        return list(texts - found)
+
+
 class PieceEncoder:
     """Encodes texts to token ids, each id as an unsigned 32-bit little-endian integer.
 
-    `ask` encodes a list of texts; it is asked once for each different word it can remember."""
+    `ask` encodes a list of texts; it is asked once for each different word that is remembered."""
 
     def __init__(self, ask: Callable[[list[str]], list[bytes]]):
         self.ask = ask
-        self.words: dict[str, bytes] = {}
+        self.words = Memory(WORD_MEMORY)
         # Text between two spaces, as encoded with the space before it.
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = Memory(PIECE_MEMORY)
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of every text, in order."""
         batch: list[str] = []
         size = 0
         for text in texts:
+            if len(text) > 2 * BATCH_CHARS:
+                yield from self._encode(batch)
+                batch, size = [], 0
+                yield b"".join(ids for part in long_text_parts(text) for ids in self._encode([part]))
+                continue
             batch.append(text)
             size += len(text)
             if size >= BATCH_CHARS:
@@ -92,31 +117,41 @@ class PieceEncoder:
         whole = [t for t in texts if "<|" in t or not t.isascii() and OTHER_SPACE.search(t)]
         found = dict(zip(whole, self.ask(whole)))
         cut = [[] if t in found or "  " in t else t.split(" ") for t in texts]
-        if len(self.pieces) > PIECE_MEMORY:
-            self.pieces.clear()
-        looked = [[*map(self.pieces.get, pieces)] for pieces in cut]
-        fresh = list({p for pieces, ids in zip(cut, looked) if None in ids for p, i in zip(pieces, ids) if i is None})
         # What has no space before it, or several, is looked up word by word.
-        rest = [pieces[0] if pieces else text for text, pieces in zip(texts, cut) if text not in found]
-        known = self._by_word([" " + piece for piece in fresh] + rest)
-        self.pieces.update(zip(fresh, known))
-        firsts, find = iter(known[len(fresh) :]), self.pieces.__getitem__
-        for text, pieces, ids in zip(texts, cut, looked):
+        firsts = [pieces.pop(0) if pieces else "" if text in found else text for text, pieces in zip(texts, cut)]
+        self.pieces.age()
+        recent = self.pieces.recent
+        looked = [[*map(recent.get, pieces)] for pieces in cut]
+        fresh = {p for pieces, ids in zip(cut, looked) if None in ids for p, i in zip(pieces, ids) if i is None}
+        fresh = self.pieces.missing(fresh)
+        words = [p for p in fresh if p.isascii() and p.isalpha()]
+        recent.update(zip(words, self.ask([" " + p for p in words])))
+        others = [p for p in fresh if p not in recent]
+        known = self._by_word([" " + p for p in others] + firsts)
+        recent.update(zip(others, known))
+        for text, first, pieces, ids in zip(texts, known[len(others) :], cut, looked):
             if text in found:
                 yield found[text]
             else:
-                yield next(firsts) + b"".join(map(find, pieces[1:]) if None in ids else ids[1:])
+                yield first + b"".join(map(recent.__getitem__, pieces) if None in ids else ids)
 
     def _by_word(self, texts: list[str]) -> list[bytes]:
+        self.words.age()
         words = [WORD.findall(t) for t in texts]
-        fresh = set().union(*words).difference(self.words)
-        if len(self.words) + len(fresh) > WORD_MEMORY:
-            self.words.clear()
-            fresh = set().union(*words)
-        fresh = list(fresh)
-        self.words.update(zip(fresh, self.ask(fresh)))
-        find = self.words.__getitem__
-        return [b"".join(map(find, w)) for w in words]
+        recent = self.words.recent
+        fresh = self.words.missing(set().union(*words).difference(recent))
+        recent.update(zip(fresh, self.ask(fresh)))
+        return [b"".join(map(recent.__getitem__, w)) for w in words]
+
+
+def long_text_parts(text: str) -> Iterator[str]:
+    """`text` cut before spaces between two letters into parts of about BATCH_CHARS, so that a long text takes
+    little more memory than its ids. Text without such spaces stays whole."""
+    start = 0
+    while cut := BETWEEN_WORDS.search(text, start + BATCH_CHARS):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
 
 
 def library_encoder(tokenizer_json: str) -> PieceEncoder:

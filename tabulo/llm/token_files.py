@@ -117,7 +117,8 @@ def decode_ids(segment: bytes, first: int = 0, last: int | None = None) -> np.nd
     return out.reshape(-1)[first - low * BLOCK : last - low * BLOCK]
 
 
-SEGMENTS = "shard int, segment int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, ids binary"
+# `before` counts the ids in earlier segments of the shard.
+SEGMENTS = "shard int, segment int, before bigint, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, ids binary"
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer, end_id: int) -> None:
@@ -128,12 +129,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer, end_id: int) -> Non
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard = word_encoder(tokenizer.value), TaskContext.get().partitionId()
-        number, names, parts, held = 0, [], [], 0
+        number, before, names, parts, held = 0, 0, [], [], 0
 
         def flush() -> pa.RecordBatch:
             lengths = [len(p) // 4 for p in parts]
             ids = encode_ids(np.frombuffer(b"".join(parts), "<u4"))
-            row = {"shard": shard, "segment": number, "doc_ids": names, "lengths": lengths, "n_ids": held, "ids": ids}
+            row = {"shard": shard, "segment": number, "before": before, "doc_ids": names, "lengths": lengths, "n_ids": held, "ids": ids}
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
@@ -144,13 +145,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer, end_id: int) -> Non
                 held += len(ids) // 4 + 1
                 if held >= SEGMENT_IDS:
                     yield flush()
-                    number, names, parts, held = number + 1, [], [], 0
+                    number, before, names, parts, held = number + 1, before + held, [], [], 0
         if names:
             yield flush()
 
-    kinds = {"shard": pa.int32(), "segment": pa.int32(), "n_ids": pa.int64(), "ids": pa.binary()}
+    kinds = {"shard": pa.int32(), "segment": pa.int32(), "before": pa.int64(), "n_ids": pa.int64(), "ids": pa.binary()}
     listed = {"doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64())}
-    schema = pa.schema([(k, (kinds | listed)[k]) for k in ("shard", "segment", "doc_ids", "lengths", "n_ids", "ids")])
+    schema = pa.schema([(k, (kinds | listed)[k]) for k in ("shard", "segment", "before", "doc_ids", "lengths", "n_ids", "ids")])
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
     ordered.sortWithinPartitions("doc_id").mapInArrow(segments, SEGMENTS).write.parquet(path)
 
@@ -158,14 +159,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer, end_id: int) -> Non
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The segments at `path` with ``start``, the number of ids before each."""
     table = spark.read.schema(SEGMENTS).parquet(path)
-    # One row per shard, so the window over all of them stays small.
+    # One row per task that wrote, so the window over all of them and the broadcast stay small.
     shards = table.groupBy("shard").agg(F.sum("n_ids").alias("shard_ids"))
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = shards.select("shard", F.coalesce(F.sum("shard_ids").over(before), F.lit(0)).alias("shard_start"))
-    inside = Window.partitionBy("shard").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    starts = table.select("shard", "segment", F.coalesce(F.sum("n_ids").over(inside), F.lit(0)).alias("in_shard"))
-    starts = starts.join(shards, "shard").select("shard", "segment", (F.expr("in_shard + shard_start")).alias("start"))
-    return table.join(starts, ["shard", "segment"])
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = shards.select("shard", F.coalesce(F.sum("shard_ids").over(earlier), F.lit(0)).alias("shard_start"))
+    return table.join(F.broadcast(shards), "shard").withColumn("start", F.expr("before + shard_start")).drop("before", "shard_start")
 
 
 def document_digests(segments: DataFrame) -> DataFrame:

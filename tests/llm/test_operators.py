@@ -87,6 +87,18 @@ def test_encoding_equals_the_library(name):
     assert ["".join(own.decode(i)) for i in want] == [library.decode(i, skip_special_tokens=False) for i in want]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_long_texts_and_little_memory_change_no_ids(name, monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        file = f.read()
+    monkeypatch.setattr(subwords, "BATCH_CHARS", 100)
+    monkeypatch.setattr(subwords, "PIECE_MEMORY", 40)
+    monkeypatch.setattr(subwords, "WORD_MEMORY", 10)
+    texts = [prose(1, 300), prose(2, 5), "a\u00a0b  c <|endoftext|> d\n\nE f, " * 30, "x" * 500, "", prose(1, 300)]
+    want = [Tokenizer.from_str(file).encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(i, "<u4").tolist() for i in subwords.library_encoder(file).encode(texts)] == want
+
+
 def test_lookahead_suffices_for_random_merge_lists():
     rng = np.random.default_rng(5)
     for _ in range(40):

@@ -69,13 +69,17 @@ def municipality_counts(accidents: DataFrame) -> DataFrame:
     )
 
 
-def subsets(items: Column, largest: int) -> Column:
-    """All sets of one to `largest` elements of an array, in its order."""
-    def add(sets: Column, item: Column) -> Column:
-        grown = F.transform(F.filter(sets, lambda s: F.size(s) < largest), lambda s: F.concat(s, F.array(item)))
-        return F.concat(sets, F.array(F.array(item)), grown)
-
-    return F.aggregate(items, F.array().cast("array<array<string>>"), add)
+def subsets(df: DataFrame, items: str, largest: int) -> DataFrame:
+    """`df` with one row for each set of one to `largest` elements of its array column `items`, in its order. They
+    are in the columns ``item_1``, ``item_2`` and so on, null beyond the set's size."""
+    places = F.sequence(F.lit(1), F.size(items))
+    sets = df.filter(F.size(items) > 0).withColumn("_places", places).withColumn("_place_1", F.explode("_places"))
+    for k in range(2, largest + 1):
+        # The set ends here or goes on with any later element; one that has ended stays as it is.
+        later = F.slice("_places", F.col(f"_place_{k - 1}") + 1, F.size("_places"))
+        sets = sets.withColumn(f"_place_{k}", F.explode_outer(F.concat(F.array(F.lit(None).cast("int")), later)))
+    found = [F.get(F.col(items), F.col(f"_place_{k}") - 1).alias(f"item_{k}") for k in range(1, largest + 1)]
+    return sets.select(*df.columns, *found)
 
 
 def fatal_patterns(accidents: DataFrame, least_pct: int = 1, largest: int = 3) -> DataFrame:
@@ -93,12 +97,19 @@ def fatal_patterns(accidents: DataFrame, least_pct: int = 1, largest: int = 3) -
         return F.col(count) * 100 >= every["n"] * least_pct
 
     items = rows.select("id", F.explode(F.array(*CIRCUMSTANCES)).alias("item")).dropna().distinct()
-    known = [r["item"] for r in items.groupBy("item").agg(F.count("*").alias("n")).filter(frequent("n")).collect()]
+    known = sorted(r["item"] for r in items.groupBy("item").agg(F.count("*").alias("n")).filter(frequent("n")).collect())
     has = [F.collect_set(F.when(F.col(c).isin([k for k in known if k.startswith(f"{c}=")]), F.col(c))) for c in CIRCUMSTANCES]
     alike = rows.groupBy("id").agg(F.array_sort(F.concat(*has)).alias("items"), F.max("fatal").alias("fatal"))
     alike = alike.groupBy("items").agg(F.count("*").alias("n"), F.count_if("fatal").alias("fatal"))
-    sets = alike.select(F.explode(subsets(F.col("items"), largest)).alias("circunstancias"), "n", "fatal")
-    sets = sets.groupBy("circunstancias").agg(F.sum("n").alias("acidentes"), F.sum("fatal").alias("fatais")).filter(frequent("acidentes"))
+    # Few bytes, but each row gives hundreds of sets: without a number of tasks, Spark would put them into one or two.
+    alike = alike.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Circumstances are numbered in their order, as numbers are quicker to count by than texts.
+    names = F.array(*[F.lit(k) for k in known]).cast("array<string>")
+    alike = alike.select(F.transform("items", lambda i: F.array_position(names, i).cast("int")).alias("items"), "n", "fatal")
+    found = [f"item_{k}" for k in range(1, largest + 1)]
+    sets = subsets(alike, "items", largest).groupBy(*found).agg(F.sum("n").alias("acidentes"), F.sum("fatal").alias("fatais")).filter(frequent("acidentes"))
+    circumstances = F.transform(F.array_compact(F.array(*found)), lambda i: F.element_at(names, i))
+    sets = sets.select(circumstances.alias("circunstancias"), "acidentes", "fatais")
     usual = F.lit(100.0 * every["fatal"] / every["n"] if every["fatal"] else None).cast("double")
     return sets.withColumn("fatal_pct", F.lit(100.0) * F.col("fatais") / F.col("acidentes")).withColumn("lift", F.col("fatal_pct") / usual)
 

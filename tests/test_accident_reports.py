@@ -87,3 +87,11 @@ def test_fatal_patterns_equal_all_sets_counted(spark):
     assert all(abs(r["lift"] - r["fatais"] / r["acidentes"] * len(has) / len(fatal)) < 1e-9 for r in found)
     assert {r["lift"] for r in fatal_patterns(accidents.withColumn("mortos", F.lit(0)), 50).collect()} == {None}
     assert fatal_patterns(accidents.limit(0)).count() == 0
+
+
+def test_sets_are_formed_by_all_tasks(spark):
+    accidents = spark.createDataFrame([(n, *"abcdef", n % 2) for n in range(20)], "id long, " + ", ".join(f"{c} string" for c in accident_reports.CIRCUMSTANCES) + ", mortos long")
+    sets = fatal_patterns(accidents)
+    assert sets.count() == 6 + 15 + 20
+    # Spark joins small tasks unless their number is given.
+    assert "REPARTITION_BY_NUM" in sets._jdf.queryExecution().executedPlan().toString()

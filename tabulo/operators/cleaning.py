@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +27,21 @@ def drop_blank_rows(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def drop_duplicate_rows(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+def gather_equal_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Deal rows over the tasks by some of their columns, so that equal rows meet without a further shuffle.
+
+    Most rows of a delivery are different. Grouping them in each task before the shuffle would fill its memory
+    and spill to disk without removing much. Columns that neighbouring rows share, such as the accident's
+    number, keep these together, and the shuffle then compresses what they have in common."""
+    return df.repartition(*columns)
+
+
+def drop_duplicate_rows(df: DataFrame, columns: Iterable[str] | None = None, near: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct row over `columns` (all by default); null equals null.
 
-    Spark aggregates each task's copies before the shuffle, so a row repeated millions
-    of times costs one shuffled row per task.
-    """
+    `near` names those of the columns that rows are dealt by, else all are."""
     cols = list(columns) if columns is not None else df.columns
-    return df.dropDuplicates(cols)
+    return gather_equal_rows(df, near or cols).dropDuplicates(cols)
 
 
 def parse_join_keys(df: DataFrame, date_column: str, lat: str = "latitude", lon: str = "longitude") -> DataFrame:

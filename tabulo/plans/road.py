@@ -32,6 +32,7 @@ from tabulo.sources.schemas import (
     ACCIDENT_COLUMNS,
     ACCIDENT_INTEGER_COLUMNS,
     ACCIDENT_KEYS,
+    ACCIDENT_NEAR,
     ACCIDENTS,
     DATASETS,
     LINEAGE,
@@ -96,7 +97,7 @@ class RoadPipeline:
 
     def accident_distinct(self) -> DataFrame:
         """One row per distinct accident row, compared before key parsing, across files."""
-        return self._watched(drop_duplicate_rows(self.accident_nonblank()), ACCIDENTS, "distinct")
+        return self._watched(drop_duplicate_rows(self.accident_nonblank(), near=ACCIDENT_NEAR), ACCIDENTS, "distinct")
 
     def prepare_accidents(self) -> DataFrame:
         """Clean, typed, join-ready accidents: date and coordinates parsed."""

@@ -83,6 +83,9 @@ SURVEY_COLUMNS = tuple(c for c in SURVEY_SCHEMA if c != LINEAGE)
 ACCIDENT_KEYS = ("latitude", "longitude", "data_inversa")
 SURVEY_KEYS = ("latitude", "longitude", "data")
 
+# What the rows of one accident share.
+ACCIDENT_NEAR = ("id", "data_inversa")
+
 
 def target_columns(dataset: str) -> tuple[str, ...]:
     """Columns a file of `dataset` is read into (without the lineage column)."""

@@ -3,12 +3,14 @@
 import datetime as dt
 import logging
 import tempfile
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tabulo.operators import enrich
+from tabulo.operators.cleaning import drop_duplicate_rows
 from tabulo.operators.enrich import geo_date_left_join
 from tabulo.operators.sink import csv_records, latest_run, plain_double, publish_csv, read_published
 from tabulo.plans.road import RoadPipeline, run_enrichment
@@ -245,3 +247,11 @@ def test_sql_nulls_leave_no_hot_task(spark):
         assert spread.count() > 1
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_rows_are_dealt_out_before_equal_ones_are_looked_for(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, None), (1, "a"), (None, None), (None, None)], "id long, t string")
+    distinct = drop_duplicate_rows(rows, near=["id"])
+    assert Counter(map(tuple, distinct.collect())) == Counter([(1, "a"), (1, None), (None, None)])
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("REPARTITION_BY_COL")

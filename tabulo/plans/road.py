@@ -22,6 +22,7 @@ from tabulo.operators.cleaning import (
     apply_null_tokens,
     drop_blank_rows,
     drop_duplicate_rows,
+    gather_equal_rows,
     parse_join_keys,
 )
 from tabulo.operators.enrich import geo_date_left_join
@@ -249,11 +250,11 @@ class RoadPipeline:
         """
         surveys = apply_null_tokens(self.survey_scan(), SURVEY_COLUMNS)
         parts = []
-        for ds, typed, cols, row in (
-            (ACCIDENTS, self.accident_typed(), ACCIDENT_COLUMNS, ACCIDENT_COLUMNS),
-            (SURVEYS, surveys, SURVEY_COLUMNS, SURVEY_SCHEMA),
+        for ds, typed, cols, row, near in (
+            (ACCIDENTS, self.accident_typed(), ACCIDENT_COLUMNS, ACCIDENT_COLUMNS, ACCIDENT_NEAR),
+            (SURVEYS, surveys, SURVEY_COLUMNS, SURVEY_SCHEMA, SURVEY_SCHEMA),
         ):
-            distinct = typed.groupBy(*row).agg(F.count(F.lit(1)).alias("copies"))
+            distinct = gather_equal_rows(typed, near).groupBy(*row).agg(F.count(F.lit(1)).alias("copies"))
             blank = F.coalesce(*[F.col(c).cast("string") for c in cols]).isNull()
             parts.append(
                 distinct.select("copies", blank.alias("blank")).agg(

@@ -304,7 +304,7 @@ class RoadPipeline:
         cat = self.d.catalog(ACCIDENTS).filter("kept").select("file_name", "delivered_at")
         typed = self.accident_typed().join(self.d.small(cat.withColumnRenamed("file_name", LINEAGE)), LINEAGE)
         typed = drop_blank_rows(typed, ACCIDENT_COLUMNS)
-        first_seen = typed.groupBy(*ACCIDENT_COLUMNS).agg(F.min("delivered_at").alias("accident_at"))
+        first_seen = gather_equal_rows(typed, ACCIDENT_NEAR).groupBy(*ACCIDENT_COLUMNS).agg(F.min("delivered_at").alias("accident_at"))
         left = parse_join_keys(first_seen, "data_inversa")
         left = left.groupBy(*ACCIDENT_KEYS, "accident_at").agg(F.count(F.lit(1)).alias("accidents"))
 

@@ -359,7 +359,7 @@ class RoadPipeline:
             F.concat(lo.cast("string"), F.lit("-"), (lo + band_width).cast("string"))
         )
         e = e.withColumn("faixa_icm", band)
-        per_row = e.groupBy("faixa_icm", *ACCIDENT_COLUMNS).agg(F.count(F.lit(1)).alias("linhas"))
+        per_row = gather_equal_rows(e, ACCIDENT_NEAR).groupBy("faixa_icm", *ACCIDENT_COLUMNS).agg(F.count(F.lit(1)).alias("linhas"))
         return per_row.groupBy("faixa_icm", "classificacao_acidente").agg(
             F.sum("linhas").cast("bigint").alias("linhas"),
             F.count_distinct("id").cast("bigint").alias("acidentes"),

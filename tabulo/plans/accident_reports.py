@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulo.functions.names import place_name, repair_garbled
-from tabulo.operators.cleaning import drop_blank_rows
+from tabulo.operators.cleaning import drop_blank_rows, gather_equal_rows
 from tabulo.operators.sink import stored
 from tabulo.plans.road import RoadPipeline
 from tabulo.sources.deliveries import Deliveries
-from tabulo.sources.schemas import ACCIDENT_COLUMNS, ACCIDENTS
+from tabulo.sources.schemas import ACCIDENT_COLUMNS, ACCIDENT_NEAR, ACCIDENTS
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def row_history(deliveries: Deliveries) -> DataFrame:
     files = files.filter("end is null or end > start")
     every = RoadPipeline(replace(deliveries, latest_only=False, keep_file_id=True))
     rows = drop_blank_rows(every.accident_typed(), ACCIDENT_COLUMNS).join(deliveries.small(files), "file_id")
-    held = rows.groupBy(*ACCIDENT_COLUMNS).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    held = gather_equal_rows(rows, ACCIDENT_NEAR).groupBy(*ACCIDENT_COLUMNS).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     spans = held.select(*ACCIDENT_COLUMNS, F.explode(joined_spans(F.col("spans"))).alias("span"))
     return spans.select(*ACCIDENT_COLUMNS, F.col("span.start").alias("valido_de"), F.col("span.end").alias("valido_ate"))
 

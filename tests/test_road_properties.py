@@ -253,5 +253,5 @@ def test_rows_are_dealt_out_before_equal_ones_are_looked_for(spark):
     rows = spark.createDataFrame([(1, "a"), (1, None), (1, "a"), (None, None), (None, None)], "id long, t string")
     distinct = drop_duplicate_rows(rows, near=["id"])
     assert Counter(map(tuple, distinct.collect())) == Counter([(1, "a"), (1, None), (None, None)])
-    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    plan = distinct._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert plan.rindex("HashAggregate") < plan.index("REPARTITION_BY_COL")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulo.functions.text import coordinate, dayfirst_date, null_if_token
@@ -36,20 +36,34 @@ def gather_equal_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.repartition(*columns)
 
 
-def drop_duplicate_rows(df: DataFrame, columns: Iterable[str] | None = None, near: Sequence[str] | None = None) -> DataFrame:
+def row_digest(columns: Sequence[str]) -> Column:
+    """The SHA-256 of a row's values, as 32 bytes. Each value's length goes before it, so that only equal rows,
+    null equal to null, have the same text to digest."""
+    values = F.array(*[F.col(c).cast("string") for c in columns])
+    marked = F.transform(values, lambda v: F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")))
+    return F.unhex(F.sha2(F.array_join(marked, ""), 256))
+
+
+def drop_duplicate_rows(
+    df: DataFrame, columns: Iterable[str] | None = None, near: Sequence[str] | None = None, keep: Sequence[str] | None = None
+) -> DataFrame:
     """One row per distinct row over `columns` (all by default); null equals null.
 
-    `near` names those of the columns that rows are dealt by, else all are."""
+    `near` names those of the columns that rows are dealt by, else all are. `keep` names those that are needed
+    afterwards: if some aren't, they stay where they are and whole rows are compared by their digests."""
     cols = list(columns) if columns is not None else df.columns
-    return gather_equal_rows(df, near or cols).dropDuplicates(cols)
+    if keep is None or set(cols) <= set(keep):
+        return gather_equal_rows(df, near or cols).dropDuplicates(cols)
+    near = list(near or ["__row"])
+    narrow = df.select(*[c for c in df.columns if c in keep or c in near], row_digest(cols).alias("__row"))
+    return gather_equal_rows(narrow, near).dropDuplicates().select(*[c for c in df.columns if c in keep])
+
+
+def join_key_values(date_column: str, lat: str = "latitude", lon: str = "longitude") -> list[Column]:
+    """Latitude and longitude rounded to 5 decimals, and the parsed date (day-first or ISO)."""
+    return [coordinate(lat), coordinate(lon), dayfirst_date(date_column)]
 
 
 def parse_join_keys(df: DataFrame, date_column: str, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
-    """Parse the date key (day-first or ISO) and round the coordinate keys to 5 decimals."""
-    return df.withColumns(
-        {
-            date_column: dayfirst_date(date_column),
-            lat: coordinate(lat),
-            lon: coordinate(lon),
-        }
-    )
+    """Replace the text of the join keys by their values."""
+    return df.withColumns(dict(zip((lat, lon, date_column), join_key_values(date_column, lat, lon))))

@@ -5,14 +5,15 @@ The flow, per side, is one chain of DataFrame transformations::
     current readable files -> bind cells by header name -> null tokens (-> integer typing)
       -> drop blank rows -> drop repeated rows -> parse date and coordinate keys
 
-and then one left join on (latitude, longitude, date). Each side costs one shuffle for the
-de-duplication and one for the join; audits reuse the same plans and pre-aggregate the
+and then one left join on (latitude, longitude, date). Each side costs one shuffle, for the
+de-duplication and the join together; audits reuse the same plans and pre-aggregate the
 right side by key instead of materialising the fan-out whenever only counts are needed.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,10 @@ from tabulo.operators.cleaning import (
     drop_blank_rows,
     drop_duplicate_rows,
     gather_equal_rows,
+    join_key_values,
     parse_join_keys,
 )
-from tabulo.operators.enrich import geo_date_left_join
+from tabulo.operators.enrich import Meeting, geo_date_left_join
 from tabulo.operators.joins import label_table
 from tabulo.operators.sink import csv_records, publish_csv, published_folder, read_published
 from tabulo.sources.deliveries import Deliveries
@@ -61,11 +63,11 @@ class RoadPipeline:
         self.watch = watch
         self.watched: dict[tuple[str, str], Observation] = {}
 
-    def _watched(self, df: DataFrame, dataset: str, step: str) -> DataFrame:
+    def _watched(self, df: DataFrame, dataset: str, step: str, counted: str = "true") -> DataFrame:
         if not self.watch:
             return df
         self.watched[dataset, step] = Observation(f"{dataset}_{step}")
-        return df.observe(self.watched[dataset, step], F.count("*").alias("rows"))
+        return df.observe(self.watched[dataset, step], F.count_if(F.expr(counted)).alias("rows"))
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> "RoadPipeline":
@@ -96,13 +98,24 @@ class RoadPipeline:
         typed = self._watched(self.accident_typed().select(*ACCIDENT_COLUMNS), ACCIDENTS, "read")
         return self._watched(drop_blank_rows(typed, text_first), ACCIDENTS, "filled")
 
-    def accident_distinct(self) -> DataFrame:
-        """One row per distinct accident row, compared before key parsing, across files."""
-        return self._watched(drop_duplicate_rows(self.accident_nonblank(), near=ACCIDENT_NEAR), ACCIDENTS, "distinct")
+    def accident_distinct(self, keep: Sequence[str] | None = None, meeting: Meeting | None = None) -> DataFrame:
+        """One row per distinct accident row, compared before key parsing, across files.
 
-    def prepare_accidents(self) -> DataFrame:
-        """Clean, typed, join-ready accidents: date and coordinates parsed."""
-        return parse_join_keys(self.accident_distinct(), "data_inversa")
+        `keep` names the columns needed, if not all are. With `meeting`, rows are marked and dealt for a join
+        with surveys."""
+        rows = self.accident_nonblank()
+        if meeting is None:
+            return self._watched(drop_duplicate_rows(rows, near=ACCIDENT_NEAR, keep=keep), ACCIDENTS, "distinct")
+        marked = meeting.left(rows, join_key_values("data_inversa"))
+        kept = None if keep is None else [*keep, *Meeting.MARKS]
+        return self._watched(drop_duplicate_rows(marked, near=[Meeting.PLACE], keep=kept), ACCIDENTS, "distinct", Meeting.LEFT_ONCE)
+
+    def prepare_accidents(self, keep: Sequence[str] | None = None, meeting: Meeting | None = None) -> DataFrame:
+        """Clean, typed, join-ready accidents: date and coordinates parsed.
+
+        `keep` names the columns needed besides the join keys, if not all are: whole rows are compared, but only
+        these are shuffled."""
+        return parse_join_keys(self.accident_distinct(None if keep is None else [*keep, *ACCIDENT_KEYS], meeting), "data_inversa")
 
     # ------------------------------------------------------------ surveys
 
@@ -115,21 +128,29 @@ class RoadPipeline:
         typed = self._watched(apply_null_tokens(self.survey_scan(), SURVEY_COLUMNS), SURVEYS, "read")
         return self._watched(drop_blank_rows(typed, SURVEY_COLUMNS), SURVEYS, "filled")
 
-    def survey_distinct(self) -> DataFrame:
-        """One row per distinct survey line per file name: copies under other names survive."""
-        return self._watched(drop_duplicate_rows(self.survey_nonblank().select(*SURVEY_SCHEMA)), SURVEYS, "distinct")
+    def survey_distinct(self, meeting: Meeting | None = None) -> DataFrame:
+        """One row per distinct survey line per file name: copies under other names survive.
+
+        With `meeting`, rows are marked and dealt for a join with accidents."""
+        rows = self.survey_nonblank().select(*SURVEY_SCHEMA)
+        if meeting is None:
+            return self._watched(drop_duplicate_rows(rows), SURVEYS, "distinct")
+        marked = meeting.right(rows, join_key_values("data"))
+        return self._watched(drop_duplicate_rows(marked, near=[Meeting.PLACE]), SURVEYS, "distinct", Meeting.RIGHT_ONCE)
 
-    def prepare_surveys(self) -> DataFrame:
+    def prepare_surveys(self, meeting: Meeting | None = None) -> DataFrame:
         """Clean, join-ready surveys with the source file name, in target column order."""
-        return parse_join_keys(self.survey_distinct(), "data").select(*SURVEY_SCHEMA)
+        return parse_join_keys(self.survey_distinct(meeting), "data")
 
     # ------------------------------------------------------------ enrichment
 
     def enrich(self, match_nulls: bool = True) -> DataFrame:
-        """Each accident row left-joined to every survey row at its place on its day."""
-        return geo_date_left_join(
-            self.prepare_accidents(), self.prepare_surveys(), ACCIDENT_KEYS, SURVEY_KEYS, match_nulls, right_key_rows=self.survey_keys()
-        )
+        """Each accident row left-joined to every survey row at its place on its day.
+
+        Rows are shuffled once, for the removal of repeated ones and the join."""
+        meeting = Meeting(self.survey_keys() if match_nulls else None, match_nulls)
+        left, right = self.prepare_accidents(meeting=meeting), self.prepare_surveys(meeting)
+        return geo_date_left_join(left, right, ACCIDENT_KEYS, SURVEY_KEYS, meeting=meeting)
 
     def survey_keys(self) -> DataFrame:
         """The join keys of all survey lines, repeated ones too, without shuffling whole lines."""
@@ -147,7 +168,8 @@ class RoadPipeline:
         )
 
     def accidents_with_match_counts(self, accidents: DataFrame | None = None) -> DataFrame:
-        """Left rows with ``n`` (matching survey rows, null keys matching) and ``n_dated``."""
+        """Left rows, by default the join keys of all accident rows, with ``n`` (matching survey rows, null keys
+        matching) and ``n_dated``."""
         left = self.prepare_accidents() if accidents is None else accidents
         counts = self.survey_key_counts()
         cond = (
@@ -196,7 +218,7 @@ class RoadPipeline:
 
     def null_key_fanout(self) -> DataFrame:
         """The cross product that null join keys create: left rows, output rows, extras."""
-        left = self.prepare_accidents().filter(
+        left = self.prepare_accidents(keep=[]).filter(
             F.col("latitude").isNull() | F.col("longitude").isNull() | F.col("data_inversa").isNull()
         )
         m = self.accidents_with_match_counts(left)

@@ -255,3 +255,37 @@ def test_rows_are_dealt_out_before_equal_ones_are_looked_for(spark):
     assert Counter(map(tuple, distinct.collect())) == Counter([(1, "a"), (1, None), (None, None)])
     plan = distinct._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert plan.rindex("HashAggregate") < plan.index("REPARTITION_BY_COL")
+
+
+@pytest.mark.parametrize("match_nulls", [True, False])
+def test_enriching_shuffles_rows_once(spark, monkeypatch, match_nulls):
+    """Repeated rows are removed where partners meet, also when keys are split or incomplete."""
+    monkeypatch.setattr(enrich, "SPLIT_ROWS", 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pipe = RoadPipeline(golden(spark))
+        enriched = pipe.enrich(match_nulls)
+        plan = enriched._jdf.queryExecution().executedPlan().toString()
+        dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(__" in line and "__key" not in line]
+        assert len(dealt) == 2 and all("REPARTITION_BY_COL" in line for line in dealt)
+        apart = geo_date_left_join(pipe.prepare_accidents(), pipe.prepare_surveys(), match_nulls=match_nulls)
+        assert enriched.columns == apart.columns
+        assert Counter(map(tuple, enriched.collect())) == Counter(map(tuple, apart.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_whole_rows_are_compared_where_few_columns_are_kept(spark):
+    rows = [(1, "a", None), (1, None, "a"), (1, "ab", "c"), (1, "a", "bc"), (1, "a", "bc"), (1, "-", None), (1, None, None), (1, None, None)]
+    df = spark.createDataFrame(rows, "id long, s string, t string")
+    kept = drop_duplicate_rows(df, near=["id"], keep=["id"])
+    assert kept.columns == ["id"] and kept.count() == len(set(rows))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "keys=[id" in plan and "s#" not in plan[plan.index("keys=[id"):].split("]")[0]
+
+
+def test_published_text_is_compressed(spark):
+    folder = tempfile.mkdtemp(prefix="published-")
+    run = publish_csv(spark.range(20_000).select(F.lit("Rodovia com pavimento regular").alias("a")), folder, "t")
+    assert sum(p.stat().st_size for p in Path(run).glob("part-*")) < 20_000
+    assert read_published(spark, folder, "t", "a string").distinct().count() == 1

@@ -170,7 +170,7 @@ class RoadPipeline:
     def accidents_with_match_counts(self, accidents: DataFrame | None = None) -> DataFrame:
         """Left rows, by default the join keys of all accident rows, with ``n`` (matching survey rows, null keys
         matching) and ``n_dated``."""
-        left = self.prepare_accidents() if accidents is None else accidents
+        left = self.prepare_accidents(keep=[]) if accidents is None else accidents
         counts = self.survey_key_counts()
         cond = (
             (left["latitude"].eqNullSafe(counts["latitude"]))

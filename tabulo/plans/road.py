@@ -242,7 +242,7 @@ class RoadPipeline:
         """
         cols = ["id", "data_inversa", "latitude", "longitude"]
         order = [F.col(c).asc_nulls_first() for c in cols]
-        top = self.prepare_accidents().select(*cols).orderBy(*order).limit(n)
+        top = self.prepare_accidents(keep=cols).select(*cols).orderBy(*order).limit(n)
         m = self.accidents_with_match_counts(top).select(*cols, F.greatest("n", F.lit(1)).alias("copies"))
         expanded = m.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(n)))))
         return expanded.select(*cols).orderBy(*order).limit(n)

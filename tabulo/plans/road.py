@@ -184,18 +184,16 @@ class RoadPipeline:
             F.coalesce(counts["n_dated"], F.lit(0)).alias("n_dated"),
         )
 
-    def unmatched_accidents(self) -> DataFrame:
+    def unmatched_accidents(self, keep: Sequence[str] | None = None) -> DataFrame:
         """Prepared accident rows that no survey row matches (null keys matching null).
 
-        Each key of the surveys is looked for once, so whole survey rows aren't shuffled."""
-        left = self.prepare_accidents()
-        right = self.survey_keys().distinct()
-        cond = (
-            (left["latitude"].eqNullSafe(right["latitude"]))
-            & (left["longitude"].eqNullSafe(right["longitude"]))
-            & (left["data_inversa"].eqNullSafe(right["data"]))
-        )
-        return left.join(right, cond, "left_anti")
+        Each key of the surveys is looked for once, so whole survey rows aren't shuffled. `keep` is that of
+        ``prepare_accidents``."""
+        meeting = Meeting()
+        left = self.prepare_accidents(keep, meeting)
+        columns = [c for c in left.columns if c not in Meeting.MARKS]
+        right = meeting.right(self.survey_keys(), [F.col(c) for c in SURVEY_KEYS])
+        return left.join(right.select(Meeting.PLACE).distinct(), Meeting.PLACE, "left_anti").select(*columns)
 
     # ------------------------------------------------------------ audits
 

@@ -664,7 +664,7 @@ def publish_enriched_csv(spark: SparkSession, data_dir: str, folder: str | None
     """Publish the enriched accidents as CSV and read them back with the declared types."""
     folder = folder or published_folder(spark)
     enriched = _pipe(spark, data_dir).enrich()
-    publish_csv(enriched, folder, "enriched_accidents")
+    publish_csv(enriched, folder, "enriched_accidents", compression="gzip")
     return read_published(spark, folder, "enriched_accidents", enriched.schema)
 
 
@@ -679,7 +679,7 @@ def run_enrichment(deliveries: Deliveries, out_folder: str, match_nulls: bool =
     matched = Observation("matched")
     enriched = pipe.enrich(match_nulls)
     counted = enriched.observe(matched, F.count("*").alias("rows"), F.count("data").alias("dated"))
-    publish_csv(counted, out_folder, "enriched_accidents")
+    publish_csv(counted, out_folder, "enriched_accidents", compression="gzip")
     for ds in DATASETS:
         rows = [pipe.watched[ds, step].get["rows"] for step in ("read", "filled", "distinct")]
         log.info("%s: %d rows in, %d blank removed, %d repeated removed, %d left", ds, rows[0], rows[0] - rows[1], rows[1] - rows[2], rows[2])

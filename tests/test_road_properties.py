@@ -286,6 +286,6 @@ def test_whole_rows_are_compared_where_few_columns_are_kept(spark):
 
 def test_published_text_is_compressed(spark):
     folder = tempfile.mkdtemp(prefix="published-")
-    run = publish_csv(spark.range(20_000).select(F.lit("Rodovia com pavimento regular").alias("a")), folder, "t")
+    run = publish_csv(spark.range(20_000).select(F.lit("Rodovia com pavimento regular").alias("a")), folder, "t", compression="gzip")
     assert sum(p.stat().st_size for p in Path(run).glob("part-*")) < 20_000
     assert read_published(spark, folder, "t", "a string").distinct().count() == 1

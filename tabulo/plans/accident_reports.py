@@ -47,7 +47,7 @@ def row_history(deliveries: Deliveries) -> DataFrame:
     files = files.filter("end is null or end > start")
     every = RoadPipeline(replace(deliveries, latest_only=False, keep_file_id=True))
     rows = drop_blank_rows(every.accident_typed(), ACCIDENT_COLUMNS).join(deliveries.small(files), "file_id")
-    held = gather_equal_rows(rows, ACCIDENT_NEAR).groupBy(*ACCIDENT_COLUMNS).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    held = gather_equal_rows(rows, ACCIDENT_NEAR, deliveries.tasks).groupBy(*ACCIDENT_COLUMNS).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     spans = held.select(*ACCIDENT_COLUMNS, F.explode(joined_spans(F.col("spans"))).alias("span"))
     return spans.select(*ACCIDENT_COLUMNS, F.col("span.start").alias("valido_de"), F.col("span.end").alias("valido_ate"))
 

@@ -105,7 +105,7 @@ class RoadPipeline:
         with surveys."""
         rows = self.accident_nonblank()
         if meeting is None:
-            return self._watched(drop_duplicate_rows(rows, near=ACCIDENT_NEAR, keep=keep), ACCIDENTS, "distinct")
+            return self._watched(drop_duplicate_rows(rows, near=ACCIDENT_NEAR, keep=keep, tasks=self.d.tasks), ACCIDENTS, "distinct")
         marked = meeting.left(rows, join_key_values("data_inversa"))
         kept = None if keep is None else [*keep, *Meeting.MARKS]
         return self._watched(drop_duplicate_rows(marked, near=[Meeting.PLACE], keep=kept), ACCIDENTS, "distinct", Meeting.LEFT_ONCE)
@@ -134,7 +134,7 @@ class RoadPipeline:
         With `meeting`, rows are marked and dealt for a join with accidents."""
         rows = self.survey_nonblank().select(*SURVEY_SCHEMA)
         if meeting is None:
-            return self._watched(drop_duplicate_rows(rows), SURVEYS, "distinct")
+            return self._watched(drop_duplicate_rows(rows, tasks=self.d.tasks), SURVEYS, "distinct")
         marked = meeting.right(rows, join_key_values("data"))
         return self._watched(drop_duplicate_rows(marked, near=[Meeting.PLACE]), SURVEYS, "distinct", Meeting.RIGHT_ONCE)
 
@@ -274,7 +274,7 @@ class RoadPipeline:
             (ACCIDENTS, self.accident_typed(), ACCIDENT_COLUMNS, ACCIDENT_COLUMNS, ACCIDENT_NEAR),
             (SURVEYS, surveys, SURVEY_COLUMNS, SURVEY_SCHEMA, SURVEY_SCHEMA),
         ):
-            distinct = gather_equal_rows(typed, near).groupBy(*row).agg(F.count(F.lit(1)).alias("copies"))
+            distinct = gather_equal_rows(typed, near, self.d.tasks).groupBy(*row).agg(F.count(F.lit(1)).alias("copies"))
             blank = F.coalesce(*[F.col(c).cast("string") for c in cols]).isNull()
             parts.append(
                 distinct.select("copies", blank.alias("blank")).agg(
@@ -324,7 +324,7 @@ class RoadPipeline:
         cat = self.d.catalog(ACCIDENTS).filter("kept").select("file_name", "delivered_at")
         typed = self.accident_typed().join(self.d.small(cat.withColumnRenamed("file_name", LINEAGE)), LINEAGE)
         typed = drop_blank_rows(typed, ACCIDENT_COLUMNS)
-        first_seen = gather_equal_rows(typed, ACCIDENT_NEAR).groupBy(*ACCIDENT_COLUMNS).agg(F.min("delivered_at").alias("accident_at"))
+        first_seen = gather_equal_rows(typed, ACCIDENT_NEAR, self.d.tasks).groupBy(*ACCIDENT_COLUMNS).agg(F.min("delivered_at").alias("accident_at"))
         left = parse_join_keys(first_seen, "data_inversa")
         left = left.groupBy(*ACCIDENT_KEYS, "accident_at").agg(F.count(F.lit(1)).alias("accidents"))
 
@@ -379,7 +379,7 @@ class RoadPipeline:
             F.concat(lo.cast("string"), F.lit("-"), (lo + band_width).cast("string"))
         )
         e = e.withColumn("faixa_icm", band)
-        per_row = gather_equal_rows(e, ACCIDENT_NEAR).groupBy("faixa_icm", *ACCIDENT_COLUMNS).agg(F.count(F.lit(1)).alias("linhas"))
+        per_row = gather_equal_rows(e, ACCIDENT_NEAR, self.d.tasks).groupBy("faixa_icm", *ACCIDENT_COLUMNS).agg(F.count(F.lit(1)).alias("linhas"))
         return per_row.groupBy("faixa_icm", "classificacao_acidente").agg(
             F.sum("linhas").cast("bigint").alias("linhas"),
             F.count_distinct("id").cast("bigint").alias("acidentes"),

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulo.functions.headers import header_fields
+from tabulo.operators.cleaning import tasks_for
 from tabulo.operators.joins import broadcast_if_bounded
 from tabulo.session import prepare_session
 from tabulo.sources.schemas import ACCIDENTS, DATASETS, LINEAGE, SURVEYS, target_columns
@@ -50,6 +51,7 @@ class Deliveries:
     latest_only: bool = True
     keep_file_id: bool = False
     _bound: int | None = field(default=None, repr=False)
+    _lines: int | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
         prepare_session(self.source_files.sparkSession)
@@ -80,6 +82,15 @@ class Deliveries:
             self._bound = self.source_files.count()
         return self._bound
 
+    @property
+    def tasks(self) -> int | None:
+        """Over how many tasks to deal the lines of both folders, see ``tasks_for``.
+
+        One number for both, so that they can be joined where they are. Counting reads footers only."""
+        if self._lines is None:
+            self._lines = sum(self.rows(ds).count() for ds in DATASETS)
+        return tasks_for(self.source_files.sparkSession, self._lines)
+
     def small(self, df: DataFrame) -> DataFrame:
         """Broadcast a per-file table when the file count allows it."""
         return broadcast_if_bounded(df, self.file_bound)

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tabulo.operators import enrich
+from tabulo.operators import cleaning, enrich
 from tabulo.operators.cleaning import drop_duplicate_rows
 from tabulo.operators.enrich import geo_date_left_join
 from tabulo.operators.sink import csv_records, latest_run, plain_double, publish_csv, read_published
@@ -257,6 +257,19 @@ def test_rows_are_dealt_out_before_equal_ones_are_looked_for(spark):
     assert plan.rindex("HashAggregate") < plan.index("REPARTITION_BY_COL")
 
 
+def test_more_rows_are_dealt_over_more_tasks(spark, monkeypatch):
+    """However few tasks Spark would take."""
+    assert cleaning.tasks_for(spark, 100) is None
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 1)
+    assert RoadPipeline(golden(spark)).accident_distinct().rdd.getNumPartitions() == 11
+
+
+def test_scan_tasks_read_little(spark):
+    """Delivered rows take far more memory than in their files."""
+    golden(spark)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
+
+
 @pytest.mark.parametrize("match_nulls", [True, False])
 def test_enriching_shuffles_rows_once(spark, monkeypatch, match_nulls):
     """Repeated rows are removed where partners meet, also when keys are split or incomplete."""

@@ -108,7 +108,7 @@ class RoadPipeline:
             return self._watched(drop_duplicate_rows(rows, near=ACCIDENT_NEAR, keep=keep, tasks=self.d.tasks), ACCIDENTS, "distinct")
         marked = meeting.left(rows, join_key_values("data_inversa"))
         kept = None if keep is None else [*keep, *Meeting.MARKS]
-        return self._watched(drop_duplicate_rows(marked, near=[Meeting.PLACE], keep=kept), ACCIDENTS, "distinct", Meeting.LEFT_ONCE)
+        return self._watched(drop_duplicate_rows(marked, near=[Meeting.PLACE], keep=kept, tasks=self.d.tasks), ACCIDENTS, "distinct", Meeting.LEFT_ONCE)
 
     def prepare_accidents(self, keep: Sequence[str] | None = None, meeting: Meeting | None = None) -> DataFrame:
         """Clean, typed, join-ready accidents: date and coordinates parsed.
@@ -136,7 +136,7 @@ class RoadPipeline:
         if meeting is None:
             return self._watched(drop_duplicate_rows(rows, tasks=self.d.tasks), SURVEYS, "distinct")
         marked = meeting.right(rows, join_key_values("data"))
-        return self._watched(drop_duplicate_rows(marked, near=[Meeting.PLACE]), SURVEYS, "distinct", Meeting.RIGHT_ONCE)
+        return self._watched(drop_duplicate_rows(marked, near=[Meeting.PLACE], tasks=self.d.tasks), SURVEYS, "distinct", Meeting.RIGHT_ONCE)
 
     def prepare_surveys(self, meeting: Meeting | None = None) -> DataFrame:
         """Clean, join-ready surveys with the source file name, in target column order."""

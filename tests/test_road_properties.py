@@ -258,10 +258,21 @@ def test_rows_are_dealt_out_before_equal_ones_are_looked_for(spark):
 
 
 def test_more_rows_are_dealt_over_more_tasks(spark, monkeypatch):
-    """However few tasks Spark would take."""
+    """However few tasks Spark would take; the join goes on in them."""
     assert cleaning.tasks_for(spark, 100) is None
+    whole = Counter(map(tuple, RoadPipeline(golden(spark)).enrich(False).collect()))
     monkeypatch.setattr(cleaning, "TASK_ROWS", 1)
-    assert RoadPipeline(golden(spark)).accident_distinct().rdd.getNumPartitions() == 11
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pipe = RoadPipeline(golden(spark))
+        assert pipe.accident_distinct().rdd.getNumPartitions() == 11
+        enriched = pipe.enrich(False)
+        plan = enriched._jdf.queryExecution().executedPlan().toString()
+        dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(__" in line]
+        assert len(dealt) == 2 and all(", 11), REPARTITION_BY_NUM" in line for line in dealt)
+        assert Counter(map(tuple, enriched.collect())) == whole
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_scan_tasks_read_little(spark):

@@ -142,6 +142,15 @@ def test_nps_example(spark):
     assert (row["respondentes"], row["promotores"], row["detratores"], row["nps"]) == (4, 2, 1, 25.0)
 
 
+def test_segmentation_parses_the_export_once(spark, sf_small, monkeypatch):
+    """Its many steps start from the prepared rows as they were written."""
+    used = []
+    monkeypatch.setattr(CustomerAnalytics, "tokens_nulled", lambda self, f=CustomerAnalytics.tokens_nulled: used.append(1) or f(self))
+    segmented = customers.customer_segmentation_analysis(spark, sf_small)
+    assert len(used) == 1
+    assert segmented.count() == CustomerAnalytics.from_parquet(spark, sf_small).raw.count()
+
+
 def test_analyses_publish_their_results(spark, sf_small):
     customers.digital_engagement_analysis(spark, sf_small)
     folder = published_folder(spark)

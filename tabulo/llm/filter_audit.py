@@ -22,40 +22,30 @@ from __future__ import annotations
 
 from itertools import permutations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tabulo.llm.common import UPPER, checkpointed, read_table
+from tabulo.llm.common import checkpointed, limit_batches, read_table
 from tabulo.llm.term_matrix import document_term_matrix, word_counts
 
 MIN_WORDS, MIN_DIFFERENT, MAX_CAPITALS = 100, 80, 10
-SYMBOLS = "#$%&*|"
+SYMBOLS = "[#$%&*|]"
 FILTERS = "ABCDE"
 NO_ID = -(2**63)
 
 
-@F.pandas_udf(T.StructType().add("capitals", "boolean").add("symbols", "boolean"))
-def _letters(texts: pd.Series) -> pd.DataFrame:
-    """Whether texts have too many capitals, and whether they hold a symbol."""
-    rows = []
-    for text in texts:
-        data = text.encode()
-        capitals = len(data) - len(data.translate(None, UPPER.encode()))
-        rows.append((100 * capitals > MAX_CAPITALS * len(text), len(data.translate(None, SYMBOLS.encode())) < len(data)))
-    return pd.DataFrame(rows, columns=["capitals", "symbols"])
-
-
 def failed_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents counted alike: ``part``, ``good`` and ``toxic``, ``failed`` (the letters of the filters
     that they fail) and ``n``.
 
     `docs` has ``doc_id``, ``text`` and ``part``; `labels` has ``quality`` and ``toxic`` (0 or 1) of some."""
+    limit_batches(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
+    capitals = F.length(F.regexp_replace(text, "[^A-Z]+", "")).cast("long")
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
-        "part", text.alias("text"), F.sha2(text, 256).alias("digest"), _letters(text).alias("letters"),
+        "part", text.alias("text"), F.sha2(text, 256).alias("digest"),
+        (100 * capitals > MAX_CAPITALS * F.length(text)).alias("capitals"), text.rlike(SYMBOLS).alias("symbols"),
     )
     labels = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max(F.expr("quality <=> 1")).alias("good"), F.max(F.expr("toxic <=> 1")).alias("toxic")
@@ -65,8 +55,8 @@ def failed_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     fails = {
         "A": F.col("n_words") < MIN_WORDS,
         "B": 100 * F.col("n_different") < MIN_DIFFERENT * F.col("n_words"),
-        "C": F.col("letters.capitals"),
-        "D": F.col("letters.symbols"),
+        "C": F.col("capitals"),
+        "D": F.col("symbols"),
     }
     alike = ["digest", "part", "good", "toxic", "failed"]
     rows = rows.withColumn("failed", F.concat(*[F.when(c, letter).otherwise("") for letter, c in fails.items()]))

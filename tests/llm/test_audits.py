@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -69,6 +70,14 @@ def test_filter_audit_equals_applying_the_filters(spark, docs):
     assert {(r["part"], r["filter_order"], r["step"]): [r[c] for c in columns] for r in found.collect()} == dict(want)
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(300).selectExpr("id doc_id", "'' part", "repeat('word ', 20000) text").coalesce(1)
+    filter_audit.failed_filters(docs, spark.createDataFrame([], "doc_id long, quality int, toxic int"))
+    sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long")
+    assert max(r["n"] for r in sizes.collect()) < 5_000_000
+
+
 def test_perfect_hash_numbers_keys_and_nothing_else():
     keys = [f"key{i}".encode() for i in range(5000)]
     hashed = PerfectHash(keys)

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulo.llm.common import read_table
+from tabulo.llm.common import limit_batches, read_table
 
 DIMENSIONS = 4096
 CENTROIDS = 4
@@ -182,6 +182,7 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> Lan
 def predict_languages(docs: DataFrame, model: LanguageModel, text: Column | str = "text") -> Column:
     """A struct column of ``lang_pred``, ``score`` and ``rejected`` for the texts of `docs`."""
     held = docs.sparkSession.sparkContext.broadcast(model)  # one vector per centroid
+    limit_batches(docs.sparkSession)
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulo.llm.common import checkpointed, read_table
+from tabulo.llm.common import checkpointed, limit_batches, read_table, release_memory
 from tabulo.llm.subwords import tokenizer_file, word_encoder
 
 SEQUENCE_IDS = 1024
@@ -111,6 +111,7 @@ PIECES = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "number"]
 
 def cut_pieces(docs: DataFrame, tokenizer, end_id: int, capacity: int = SEQUENCE_IDS) -> DataFrame:
     """Documents as pieces of at most `capacity` ids, numbered by length within each task."""
+    limit_batches(docs.sparkSession)
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +132,7 @@ def cut_pieces(docs: DataFrame, tokenizer, end_id: int, capacity: int = SEQUENCE
                     start, stop, piece = stop, stop + capacity, piece + 1
             columns = list(zip(*rows)) or [()] * len(PIECES)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], PIECES)
-        pa.default_memory_pool().release_unused()  # the worker waits for other jobs' tasks
+        release_memory()
 
     schema = ", ".join(f"{c} bigint" for c in PIECES)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)

@@ -37,7 +37,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulo.llm.common import checkpointed, read_table
+from tabulo.llm.common import checkpointed, limit_batches, read_table, release_memory
 
 LENGTH = 50
 # Bytes hashed together; a window of LENGTH bytes holds LENGTH - HASHED + 1 such strings.
@@ -46,6 +46,8 @@ HASHED = 16
 FILTER_BITS = 2**28
 # Bytes of stretches that a bucket indexes, before repeats are left out.
 BUCKET_BYTES = 4_000_000
+# Bytes of text that repeats are looked for in before anything is sent.
+SENT_BYTES = 32_000_000
 # Bytes handled at a time; longer texts are taken in slices.
 SLICE = 500_000
 NO_ID = -(2**63)
@@ -68,11 +70,25 @@ def _names(data: np.ndarray) -> np.ndarray:
     return np.minimum(h[: len(h) - (count - span)], h[count - span :])
 
 
-def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
+def _texts(batch: pa.RecordBatch | pa.Table) -> Iterator[bytes]:
     """The texts of `batch`, one at a time, as a batch may be large."""
     return (t.as_py() or b"" for t in batch.column("text"))
 
 
+def _joined(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows of `batches` in tables of about `size` bytes."""
+    held, total = [], 0
+    for batch in batches:
+        held.append(batch)
+        total += batch.nbytes
+        if total >= size:
+            table = pa.Table.from_batches(held)
+            held, total = [], 0
+            yield table
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _slices(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
     """Text numbers, offsets in them and joined bytes, about SLICE at a time. Slices of one text
     overlap, so that each of its windows is in just one."""
@@ -212,7 +228,11 @@ def _pack(*columns) -> bytes:
 
 
 def _mapped(docs: DataFrame, function: Callable, schema: str) -> DataFrame:
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInArrow(function, schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInArrow(run, schema)
 
 
 def _repeated_names(docs: DataFrame, buckets: int) -> tuple[np.ndarray, int]:
@@ -262,7 +282,7 @@ def _bucket_stretches(docs: DataFrame, marked: Broadcast, buckets: int) -> DataF
     bucket may pass them on."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _joined(batches, SENT_BYTES):
             ids = batch.column("doc_id").to_numpy()
             held, numbers = [], {}
             for name, row, offset, first, last, joined in stretches(_texts(batch)):
@@ -336,11 +356,18 @@ def _search(table: pa.Table) -> pa.Table:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Bytes that an earlier document holds: ``doc_id`` (NO_ID for null), ``first``, ``last``
     (exclusive). Spans of a document may overlap."""
+    limit_batches(docs.sparkSession)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits, repeats = _repeated_names(docs, partitions)
     marked = docs.sparkSession.sparkContext.broadcast(bits)
     sent = _bucket_stretches(docs, marked, LENGTH * repeats // BUCKET_BYTES + 1)
-    return sent.groupBy("bucket").applyInArrow(_search, "doc_id bigint, first bigint, last bigint")
+
+    def search(table: pa.Table) -> pa.Table:
+        found = _search(table)
+        release_memory()
+        return found
+
+    return sent.groupBy("bucket").applyInArrow(search, "doc_id bigint, first bigint, last bigint")
 
 
 def _kept(text: bytes, spans: list[dict]) -> tuple[bytes, int]:

@@ -17,6 +17,9 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -33,11 +36,14 @@ WORD = re.compile(
 OTHER_SPACE = re.compile(f"[{''.join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))}]")
 # Words whose letters stay letters of one word when composed and lower-cased.
 PLAIN = re.compile(f" ?[{LETTER.replace('À-ÖØ-öø-ɏ', 'À-ÖØ-öø-įı-ɏ')}]+")
+# Where a letter ends a word before punctuation. What follows such a cut has NO_SPACE before it.
+WORD_END = f"([{PLAIN.pattern[3:-2]}])([.,;:!?)\"])"
+NO_SPACE = "\0"
 BETWEEN_WORDS = re.compile("(?<=[a-zA-Z]) (?=[a-zA-Z])")
 # Different pieces, and different words in them, that a Python worker remembers: about 200 bytes each.
 PIECE_MEMORY, WORD_MEMORY = 200_000, 60_000
 # Characters of text cut into pieces at a time.
-BATCH_CHARS = 500_000
+BATCH_CHARS = 2_000_000
 
 
 def byte_letters() -> list[str]:
@@ -93,7 +99,7 @@ class PieceEncoder:
     def __init__(self, ask: Callable[[list[str]], list[bytes]]):
         self.ask = ask
         self.words = Memory(WORD_MEMORY)
-        # Text between two spaces, as encoded with the space before it.
+        # Text between two spaces, as encoded with the space before it, and what punctuation begins.
         self.pieces = Memory(PIECE_MEMORY)
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
@@ -116,24 +122,32 @@ class PieceEncoder:
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         whole = [t for t in texts if "<|" in t or not t.isascii() and OTHER_SPACE.search(t)]
         found = dict(zip(whole, self.ask(whole)))
-        cut = [[] if t in found or "  " in t else t.split(" ") for t in texts]
-        # What has no space before it, or several, is looked up word by word.
-        firsts = [pieces.pop(0) if pieces else "" if text in found else text for text, pieces in zip(texts, cut)]
+        # What begins a text, or has several spaces before it, is looked up word by word.
+        firsts, rests = [], []
+        for text in texts:
+            first, space, rest = ("", "", "") if text in found else (text, "", "") if "  " in text or NO_SPACE in text else text.partition(" ")
+            firsts.append(first)
+            rests.append(rest if space else None)
+        cut = pc.replace_substring_regex(pa.array(rests, pa.string()), WORD_END, rf"\1 {NO_SPACE}\2")
+        cut = pc.split_pattern(cut, " ")
+        pieces = cut.flatten().dictionary_encode()
+        different = _joined(pieces.dictionary).split(" ") if len(pieces) else []
         self.pieces.age()
         recent = self.pieces.recent
-        looked = [[*map(recent.get, pieces)] for pieces in cut]
-        fresh = {p for pieces, ids in zip(cut, looked) if None in ids for p, i in zip(pieces, ids) if i is None}
-        fresh = self.pieces.missing(fresh)
-        words = [p for p in fresh if p.isascii() and p.isalpha()]
+        fresh = self.pieces.missing({p for p in different if p not in recent})
+        words = [p for p in fresh if PLAIN.fullmatch(p)]
         recent.update(zip(words, self.ask([" " + p for p in words])))
         others = [p for p in fresh if p not in recent]
-        known = self._by_word([" " + p for p in others] + firsts)
+        known = self._by_word([p[1:] if p[:1] == NO_SPACE else " " + p for p in others] + firsts)
         recent.update(zip(others, known))
-        for text, first, pieces, ids in zip(texts, known[len(others) :], cut, looked):
-            if text in found:
-                yield found[text]
-            else:
-                yield first + b"".join(map(recent.__getitem__, pieces) if None in ids else ids)
+        ids = pa.array([*map(recent.__getitem__, different)], pa.large_binary()).take(pieces.indices)
+        _, ends, data = ids.buffers()
+        data = memoryview(data or b"")
+        # Where each text's pieces end, and so its ids.
+        ends = np.frombuffer(ends, np.int64, len(ids) + 1) if len(ids) else np.zeros(1, np.int64)
+        ends = ends[np.cumsum(pc.fill_null(pc.list_value_length(cut), 0).to_numpy())].tolist()
+        for text, first, start, end in zip(texts, known[len(others) :], [0, *ends], ends):
+            yield found[text] if text in found else first + data[start:end]
 
     def _by_word(self, texts: list[str]) -> list[bytes]:
         self.words.age()
@@ -144,6 +158,11 @@ class PieceEncoder:
         return [b"".join(map(recent.__getitem__, w)) for w in words]
 
 
+def _joined(texts: pa.StringArray) -> str:
+    """`texts` with spaces between them."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts), " ")[0].as_py()
+
+
 def long_text_parts(text: str) -> Iterator[str]:
     """`text` cut before spaces between two letters into parts of about BATCH_CHARS, so that a long text takes
     little more memory than its ids. Text without such spaces stays whole."""
@@ -166,8 +185,7 @@ def library_encoder(tokenizer_json: str) -> PieceEncoder:
     def ask(texts: list[str]) -> list[bytes]:
         words = [*map(symbols, texts)]
         others = iter(tokenizer.encode_batch_fast([t for t, w in zip(texts, words) if w is None], add_special_tokens=False))
-        ids = [next(others).ids if w is None else [t.id for t in tokenize(w)] for w in words]
-        return [array("I", i).tobytes() for i in ids]
+        return [array("I", next(others).ids if w is None else [t.id for t in tokenize(w)]).tobytes() for w in words]
 
     return PieceEncoder(ask)
 

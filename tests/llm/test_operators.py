@@ -99,6 +99,16 @@ def test_long_texts_and_little_memory_change_no_ids(name, monkeypatch):
     assert [np.frombuffer(i, "<u4").tolist() for i in subwords.library_encoder(file).encode(texts)] == want
 
 
+def test_a_word_is_encoded_once_whatever_follows_it():
+    asked = []
+    encoder = subwords.PieceEncoder(lambda texts: asked.extend(texts) or [t.encode() for t in texts])
+    texts = ["The day, a day; élan. élan (day) day", "no day."]
+    assert [i.decode() for i in encoder.encode(texts)] == texts
+    assert asked.count(" day") == asked.count(" élan") == 1
+    marked = ["\0 day, \0, day"]
+    assert [i.decode() for i in encoder.encode(marked)] == marked
+
+
 def test_lookahead_suffices_for_random_merge_lists():
     rng = np.random.default_rng(5)
     for _ in range(40):
